@@ -25,7 +25,7 @@ def normalise(value):
     if value is None:
         return None
     if isinstance(value, Row):
-        return tuple(normalise(v) for v in value)
+        return normalise(value.asDict())
     if isinstance(value, bool):
         return value
     if isinstance(value, (decimal.Decimal, float)):
