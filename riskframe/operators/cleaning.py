@@ -62,6 +62,28 @@ def _one_row(df: DataFrame, exprs: list) -> dict:
     return df.agg(*exprs).first().asDict(recursive=True)
 
 
+def long_values(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Unpivot ``cols`` to (feature, value double), nulls kept."""
+    return df.select(unpivot_expr(cols)).select("p.feature", "p.value")
+
+
+def unpivot_expr(cols: list[str], keep: list[str] | None = None):
+    """``explode`` of (feature, value) structs as one SQL expression string."""
+    items = ", ".join(f"named_struct('feature', '{c}', 'value', CAST(`{c}` AS DOUBLE))"
+                      for c in cols)
+    return F.expr(f"explode(array({items})) AS p")
+
+
+def per_column(df: DataFrame, cols: list[str], stat) -> dict:
+    """One statistic per column, computed as a grouped aggregate over the
+    unpivoted values rather than one very wide aggregate (whose generated
+    code grows past what the JIT compiles). Returns {column: value}; the
+    result has one row per column, so collecting it is bounded."""
+    rows = long_values(df, cols).groupBy("feature").agg(stat(F.col("value")).alias("s")).collect()
+    got = {r["feature"]: r["s"] for r in rows}
+    return {c: got.get(c) for c in cols}
+
+
 # ---------------------------------------------------------------- medians ----
 
 class MedianImputerModel(_FittedModel):
@@ -85,8 +107,7 @@ class MedianImputer(_ColumnsEstimator):
     model_class = MedianImputerModel
 
     def _stats(self, df: DataFrame) -> dict:
-        return _one_row(df, [F.percentile(F.col(c).cast("double"), 0.5).alias(c)
-                             for c in self.getInputCols()])
+        return per_column(df, self.getInputCols(), lambda v: F.percentile(v, 0.5))
 
 
 # ------------------------------------------------------------------ modes ----
@@ -150,9 +171,9 @@ class OutlierCapper(_ColumnsEstimator):
     model_class = OutlierCapperModel
 
     def _stats(self, df: DataFrame) -> dict:
-        row = _one_row(df, [F.percentile(F.col(c).cast("double"), F.array(F.lit(0.25), F.lit(0.75))).alias(c)
-                            for c in self.getInputCols()])
-        return {c: (row[c] if row[c] is not None else [None, None]) for c in self.getInputCols()}
+        q = per_column(df, self.getInputCols(),
+                       lambda v: F.percentile(v, F.array(F.lit(0.25), F.lit(0.75))))
+        return {c: (list(q[c]) if q[c] is not None else [None, None]) for c in self.getInputCols()}
 
 
 # ------------------------------------------------------------ min-max ----
@@ -177,12 +198,8 @@ class MinMaxScaler(_ColumnsEstimator):
     model_class = MinMaxModel
 
     def _stats(self, df: DataFrame) -> dict:
-        exprs = []
-        for c in self.getInputCols():
-            x = F.col(c).cast("double")
-            exprs += [F.min(x).alias(f"{c}__lo"), F.max(x).alias(f"{c}__hi")]
-        row = _one_row(df, exprs)
-        return {c: [row[f"{c}__lo"], row[f"{c}__hi"]] for c in self.getInputCols()}
+        b = per_column(df, self.getInputCols(), lambda v: F.struct(F.min(v), F.max(v)))
+        return {c: [b[c][0], b[c][1]] for c in self.getInputCols()}
 
 
 # --------------------------------------------------------- engagement ----

@@ -14,6 +14,9 @@ from riskframe.operators import panel as panel_ops
 from riskframe.sources.tables import read_table
 
 
+_PANELS: dict[tuple[str, str], DataFrame] = {}
+
+
 class Tables:
     """Lazy, declared-schema access to the raw tables under one root."""
 
@@ -30,7 +33,15 @@ class Tables:
 
     @cached_property
     def panel(self) -> DataFrame:
-        """The labelled student-by-semester panel, before imputation."""
-        return panel_ops.student_semester_panel(
-            self.academic_record, self.lms_activity, self.campus_behaviour,
-            self.student, self.risk_prediction)
+        """The labelled student-by-semester panel, before imputation.
+
+        The plan (not its data) is shared by the jobs of one session.
+        """
+        key = (self.spark.sparkContext.applicationId, self.root)
+        df = _PANELS.get(key)
+        if df is None or df.sparkSession is not self.spark:
+            df = panel_ops.student_semester_panel(
+                self.academic_record, self.lms_activity, self.campus_behaviour,
+                self.student, self.risk_prediction)
+            _PANELS[key] = df
+        return df

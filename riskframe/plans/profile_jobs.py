@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import round_even
-from riskframe.operators import cleaning, features
+from riskframe.operators import features
+from riskframe.operators.cleaning import unpivot_expr
 from riskframe.operators.panel import NUM15
 from riskframe.plans.common import Tables
 from riskframe.plans.panel_jobs import with_derived
@@ -30,10 +31,8 @@ SUMMARY_EXTRA = ["EngagedBehaviourScore", "AssignmentCompletionRate", "LateNight
 def _long(df: DataFrame, cols: list[str], keep: list[str] | None = None) -> DataFrame:
     """Unpivot ``cols`` to (feature, value double), dropping null values."""
     keep = keep or []
-    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
-                      for c in cols])
-    return (df.select(*keep, F.explode(pairs).alias("p"))
-            .select(*keep, "p.feature", "p.value").filter(F.col("value").isNotNull()))
+    return (df.select(*keep, unpivot_expr(cols))
+            .select(*keep, "p.feature", "p.value").filter("value IS NOT NULL"))
 
 
 def _stack(wide: DataFrame, names: list[str], value_cols: list[str], key: str = "feature") -> DataFrame:
@@ -122,21 +121,23 @@ def feature_density(spark: SparkSession, root: str, points: int = 200) -> DataFr
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Pairwise-complete Pearson correlation, lower triangle of NUM15.
 
-    ``regr_sxx``/``regr_syy``/``regr_sxy`` skip rows where either side is
-    null, and ``try_divide`` gives null for zero variance or fewer than two
-    rows; all 105 pairs come from one aggregate.
+    Each panel row is expanded to its 105 (a, b) pairs inside the scan stage
+    and aggregated per pair with a map-side combine. ``regr_sxx``,
+    ``regr_syy`` and ``regr_sxy`` skip rows where either side is null, and
+    ``try_divide`` gives null for zero variance or fewer than two rows.
     """
-    panel = Tables(spark, root).panel.select(*[F.col(c).cast("double").alias(c) for c in NUM15])
-    pairs = [(NUM15[i], NUM15[j]) for i in range(len(NUM15)) for j in range(i)]
-    exprs = []
-    for k, (a, b) in enumerate(pairs):
-        sxy = F.regr_sxy(F.col(a), F.col(b))
-        sxx = F.regr_sxx(F.col(a), F.col(b))
-        syy = F.regr_syy(F.col(a), F.col(b))
-        exprs.append(F.try_divide(sxy, F.sqrt(sxx * syy)).alias(f"p{k}"))
-    wide = panel.agg(*exprs)
-    stack = ", ".join(f"'{a}', '{b}', `p{k}`" for k, (a, b) in enumerate(pairs))
-    return wide.selectExpr(f"stack({len(pairs)}, {stack}) AS (feature_a, feature_b, correlation)")
+    panel = Tables(spark, root).panel
+    items = ", ".join(
+        f"named_struct('a', '{NUM15[i]}', 'b', '{NUM15[j]}', "
+        f"'x', CAST(`{NUM15[i]}` AS DOUBLE), 'y', CAST(`{NUM15[j]}` AS DOUBLE))"
+        for i in range(len(NUM15)) for j in range(i))
+    long_pairs = panel.select(F.expr(f"explode(array({items})) AS p")).select("p.*")
+    stats = long_pairs.groupBy("a", "b").agg(
+        F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"))
+    return stats.select(F.col("a").alias("feature_a"), F.col("b").alias("feature_b"),
+                        F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
+                        .alias("correlation"))
 
 
 def box_stats_by_label(spark: SparkSession, root: str) -> DataFrame:
@@ -172,25 +173,18 @@ def summary_statistics(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, sd, min, quartiles and max for the measures and derived features."""
     df = _summary_input(Tables(spark, root).panel)
     names = NUM15 + SUMMARY_EXTRA
-    exprs = []
-    for c in names:
-        x = F.col(c).cast("double")
-        exprs += [F.count(x).alias(f"{c}__count"), F.avg(x).alias(f"{c}__mean"),
-                  F.stddev_samp(x).alias(f"{c}__std"), F.min(x).alias(f"{c}__min"),
-                  F.max(x).alias(f"{c}__max"),
-                  F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{c}__q")]
-    wide = df.agg(*exprs)
-    wide = wide.select(*[x for c in names for x in (
-        F.col(f"{c}__count"), F.col(f"{c}__mean"), F.col(f"{c}__std"), F.col(f"{c}__min"),
-        F.col(f"{c}__q")[0].alias(f"{c}__p25"), F.col(f"{c}__q")[1].alias(f"{c}__p50"),
-        F.col(f"{c}__q")[2].alias(f"{c}__p75"), F.col(f"{c}__max"))])
-    stats = ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]
-    rows = _stack(wide, names, stats)
-    return rows.select(
+    stats = (_long(df, names).groupBy("feature")
+             .agg(F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
+                  F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
+                  F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
+                  F.max("value").alias("max")))
+    return stats.select(
         "feature", F.col("count").cast("long").alias("count"),
-        *[round_even(F.col(s), 4).alias(s) if s != "std" else
-          F.when(F.col("count") >= 2, round_even(F.col("std"), 4)).alias("std")
-          for s in stats[1:]])
+        round_even(F.col("mean"), 4).alias("mean"),
+        F.when(F.col("count") >= 2, round_even(F.col("std"), 4)).alias("std"),
+        round_even(F.col("min"), 4).alias("min"), round_even(F.col("q")[0], 4).alias("p25"),
+        round_even(F.col("q")[1], 4).alias("p50"), round_even(F.col("q")[2], 4).alias("p75"),
+        round_even(F.col("max"), 4).alias("max"))
 
 
 def flag_rates(spark: SparkSession, root: str) -> DataFrame:

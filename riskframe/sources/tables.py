@@ -32,12 +32,33 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     missing = [col for col, _, _ in declared if col not in present]
     if missing:
         raise MissingColumnsError(f"{name}: missing declared columns {missing}")
-    return df.select([F.col(col).cast(dtype).alias(col) for col, dtype, _ in declared])
+    # One SQL expression per column: building Column objects one call at a
+    # time costs far more on the driver than parsing these strings once.
+    return df.selectExpr(*[f"CAST(`{col}` AS {dtype.simpleString()}) AS `{col}`"
+                           for col, dtype, _ in declared])
+
+
+_RELATIONS: dict[tuple[str, str], DataFrame] = {}
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema."""
-    return conform(spark.read.parquet(table_path(root, name)), name)
+    """Read one raw table with its declared schema.
+
+    The conformed relation is kept per application and path, so jobs that
+    run in the same session share one file listing and schema check instead
+    of repeating them for every job.
+    """
+    key = (spark.sparkContext.applicationId, table_path(root, name))
+    df = _RELATIONS.get(key)
+    if df is None or df.sparkSession is not spark:
+        df = conform(spark.read.parquet(table_path(root, name)), name)
+        _RELATIONS[key] = df
+    return df
+
+
+def forget_tables() -> None:
+    """Drop remembered relations (after the files under a root were replaced)."""
+    _RELATIONS.clear()
 
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
