@@ -249,9 +249,11 @@ derived AS (
   SELECT panel.*, {ENGAGEMENT_EXPR} AS EngagedBehaviourScore, {RATIO_EXPRS}
   FROM panel, mx
 ),
+sel AS (SELECT RecordID, {', '.join(f'CAST({c} AS DOUBLE) AS {c}' for c in CONT18)} FROM derived),
 longf AS (
-  UNPIVOT (SELECT RecordID, {', '.join(f'CAST({c} AS DOUBLE) AS {c}' for c in CONT18)} FROM derived)
-  ON {', '.join(CONT18)} INTO NAME feature VALUE x INCLUDE NULLS
+  SELECT RecordID, unnest([{', '.join(f"'{c}'" for c in CONT18)}]) AS feature,
+         unnest([{', '.join(CONT18)}]) AS x
+  FROM sel
 ),
 b AS (SELECT feature, min(x) AS lo, max(x) AS hi FROM longf GROUP BY feature)
 SELECT RecordID, longf.feature,
