@@ -82,12 +82,14 @@ def feature_matrix(snapshot: DataFrame) -> DataFrame:
     return eng.select("student_id", feats.alias("features"), label_expr().alias("label"))
 
 
-def gpa_trend_projection(snapshot: DataFrame) -> DataFrame:
+def gpa_trend_projection(snapshot: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Observed positive GPAs extended to eight semesters along their mean trend.
 
     Each step adds the trend and clamps to 1.5..4.0 without intermediate
-    rounding; every value is reported to 1 place.
+    rounding; every value is reported to 1 place. ``keep`` names snapshot
+    columns carried onto every output row.
     """
+    keep = keep or []
     s = distinct_snapshot(snapshot)
     observed = F.filter(F.array("gpa_sem1", "gpa_sem2", "gpa_sem3"), lambda x: x > 0)
     n = F.size("observed")
@@ -96,7 +98,7 @@ def gpa_trend_projection(snapshot: DataFrame) -> DataFrame:
         lambda acc, i: acc + F.when(i <= n, F.try_element_at("observed", i)
                                     - F.try_element_at("observed", i - 1)).otherwise(F.lit(0.0)))
     trend = F.when(n > 1, diffs_sum / (n - 1)).otherwise(F.lit(0.0))
-    s = s.select("student_id", observed.alias("observed")).filter(F.size("observed") > 0)
+    s = s.select("student_id", *keep, observed.alias("observed")).filter(F.size("observed") > 0)
     s = s.withColumn("trend", trend)
     steps = F.sequence(F.lit(1), F.lit(8) - n)
     projected = F.when(n < 8, F.aggregate(
@@ -106,8 +108,8 @@ def gpa_trend_projection(snapshot: DataFrame) -> DataFrame:
             F.coalesce(F.try_element_at(acc, F.lit(-1)), F.try_element_at("observed", F.lit(-1))) + F.col("trend"))))),
     )).otherwise(F.array().cast("array<double>"))
     s = s.withColumn("series", F.concat("observed", projected))
-    return (s.select("student_id", "observed", F.posexplode("series").alias("pos", "g"))
-            .select("student_id", (F.col("pos") + 1).cast("int").alias("position"),
+    return (s.select("student_id", *keep, "observed", F.posexplode("series").alias("pos", "g"))
+            .select("student_id", *keep, (F.col("pos") + 1).cast("int").alias("position"),
                     round_even(F.col("g"), 1).alias("gpa"),
                     (F.col("pos") >= F.size("observed")).alias("projected")))
 
@@ -172,3 +174,84 @@ def validate_records(snapshot: DataFrame) -> DataFrame:
                                        F.when(att_bad, F.lit("attendance_range"))))
     return snapshot.select("student_id", (F.size(missing) == 0).alias("valid"),
                            missing.alias("missing_fields"), warnings.alias("warnings"))
+
+
+def programme_academic_results(snapshot: DataFrame, q: str = "") -> DataFrame:
+    """GPA results per programme and position 1..8, plus a pooled row.
+
+    Each student's series is their observed positive GPAs followed by the
+    projected values (one decimal). Per (programme, position): mean of values
+    above 0 (2 places), count, highest, lowest; the row with a null position
+    pools every positive value of the programme. ``cohort_size`` counts the
+    programme's distinct students, including those without a positive GPA.
+    """
+    chosen = filter_by_programme(snapshot, q)
+    series = gpa_trend_projection(chosen, keep=["programme"]).filter(F.col("gpa") > 0)
+    # Series values have one decimal: summing whole tenths keeps the mean
+    # exact up to the final division, so rounding does not depend on the
+    # order in which partial sums are combined.
+    tenths = F.sum(F.rint(F.col("gpa") * 10).cast("long"))
+    mean = tenths / (F.lit(10.0) * F.count(F.lit(1)))
+    stats = [round_even(mean, 2).alias("mean_gpa"), F.count(F.lit(1)).alias("n"),
+             F.max("gpa").alias("highest"), F.min("gpa").alias("lowest")]
+    per_position = series.groupBy("programme", "position").agg(*stats)
+    pooled = series.groupBy("programme").agg(*stats).select(
+        "programme", F.lit(None).cast("int").alias("position"), "mean_gpa", "n", "highest", "lowest")
+    cohorts = chosen.groupBy("programme").agg(F.count_distinct("student_id").alias("cohort_size"))
+    grid = cohorts.select("programme", "cohort_size",
+                          F.explode(F.sequence(F.lit(1), F.lit(8))).alias("position"))
+    positions = (grid.join(per_position, ["programme", "position"], "left")
+                 .select("programme", "position", "mean_gpa",
+                         F.coalesce("n", F.lit(0)).alias("n"), "highest", "lowest", "cohort_size"))
+    pooled_rows = (cohorts.join(pooled, "programme", "left")
+                   .select("programme", F.lit(None).cast("int").alias("position"), "mean_gpa",
+                           F.coalesce("n", F.lit(0)).alias("n"), "highest", "lowest", "cohort_size"))
+    return positions.unionByName(pooled_rows)
+
+
+# Display names for model features; the four with a value are formatted below.
+FEATURE_LABELS = {
+    "gpa_sem1": "First-semester GPA",
+    "gpa_sem2": "Second-semester GPA",
+    "gpa_sem3": "Third-semester GPA",
+    "library_visits": "Library visits",
+    "after_hours_wifi": "Late-night campus WiFi use",
+    "assignment_submissions": "Assignments submitted",
+    "gpa_sem2_decline": "GPA change into second semester",
+    "gpa_sem3_decline": "GPA change into third semester",
+    "attendance_critical": "Attendance below 50%",
+    "attendance_low": "Attendance between 50% and 70%",
+    "lms_very_low": "Very low platform activity",
+    "campus_engagement": "Campus engagement",
+    "campus_isolated": "Little campus engagement",
+    "low_assignments": "Few assignments submitted",
+    "behavioural_risk_score": "Behavioural risk score",
+}
+EXPECTED_LOGINS = 20.0
+
+
+def contribution_labels(snapshot: DataFrame) -> DataFrame:
+    """Readable label per student and model feature.
+
+    Four labels carry the student's own value: the GPA decline, attendance,
+    the login shortfall against the expected weekly logins, and facility use
+    (with its own wording for none). Other features use a display name, or
+    their raw name when none is set.
+    """
+    eng = engineered(distinct_snapshot(snapshot))
+    def num(c):
+        return F.coalesce(F.col(c), F.lit(0)).cast("double")
+    shortfall = F.greatest(F.lit(0.0), (F.lit(EXPECTED_LOGINS) - num("lms_logins")) / EXPECTED_LOGINS)
+    valued = {
+        "gpa_decline": F.format_string("GPA fell by %.2f points", F.rint(num("gpa_decline") * 100) / 100),
+        "attendance": F.format_string("Attendance at %.0f%%", F.rint(num("attendance"))),
+        "lms_logins": F.format_string("Platform logins %.0f%% below the expected level",
+                                      F.rint(shortfall * 100)),
+        "facility_access": F.when(num("facility_access") == 0, F.lit("No campus facility use recorded"))
+        .otherwise(F.format_string("Campus facility use: %.0f visits", F.rint(num("facility_access")))),
+    }
+    items = [F.struct(F.lit(f).alias("feature"),
+                      (valued[f] if f in valued else F.lit(FEATURE_LABELS.get(f, f))).alias("label"))
+             for f in MODEL_FEATURES]
+    return (eng.select("student_id", F.explode(F.array(*items)).alias("x"))
+            .select("student_id", "x.feature", "x.label"))

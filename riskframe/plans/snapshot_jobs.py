@@ -58,3 +58,13 @@ def validate_dataset(spark: SparkSession, root: str) -> DataFrame:
 def validate_records(spark: SparkSession, root: str) -> DataFrame:
     """Missing required fields and range warnings per snapshot row."""
     return sn.validate_records(read_snapshot(spark, root))
+
+
+def programme_academic_results(spark: SparkSession, root: str, q: str = "") -> DataFrame:
+    """Programme GPA results per semester position and overall."""
+    return sn.programme_academic_results(read_snapshot(spark, root), q)
+
+
+def contribution_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Readable contribution labels per snapshot student and model feature."""
+    return sn.contribution_labels(read_snapshot(spark, root))

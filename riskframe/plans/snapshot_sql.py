@@ -114,3 +114,39 @@ UNION ALL
 SELECT p.student_id, CAST(p.position AS INTEGER), round_even(p.g * 10, 0) / 10, true
 FROM proj p JOIN t USING (student_id) WHERE p.position > t.n
 """
+
+PROGRAMME_ACADEMIC_RESULTS_SQL = """
+WITH RECURSIVE s AS (
+  SELECT student_id, programme, list_filter([gpa_sem1, gpa_sem2, gpa_sem3], lambda x: x > 0) AS obs
+  FROM (SELECT DISTINCT * FROM student_snapshot) WHERE contains(lower(programme), '')
+), t AS (
+  SELECT student_id, programme, obs, len(obs) AS n,
+         CASE WHEN len(obs) = 1 THEN 0.0
+              WHEN len(obs) = 2 THEN (obs[2] - obs[1]) / 1
+              ELSE ((obs[2] - obs[1]) + (obs[3] - obs[2])) / 2 END AS trend
+  FROM s WHERE len(obs) > 0
+), proj(student_id, position, g, trend) AS (
+  SELECT student_id, n, obs[n], trend FROM t
+  UNION ALL
+  SELECT student_id, position + 1, least(4.0, greatest(1.5, g + trend)), trend
+  FROM proj WHERE position < 8
+), series AS (
+  SELECT t.programme, CAST(i AS INTEGER) AS position, round_even(obs[i] * 10, 0) / 10 AS g
+  FROM t, range(1, n + 1) r(i)
+  UNION ALL
+  SELECT t.programme, CAST(p.position AS INTEGER), round_even(p.g * 10, 0) / 10
+  FROM proj p JOIN t USING (student_id) WHERE p.position > t.n
+), pos AS (SELECT * FROM series WHERE g > 0),
+cohort AS (SELECT programme, count(DISTINCT student_id) AS cohort_size FROM s GROUP BY programme)
+SELECT c.programme, CAST(r.i AS INTEGER) AS position,
+       round_even(sum(CAST(round(p.g * 10) AS BIGINT)) / (10.0 * count(p.g)) * 100, 0) / 100 AS mean_gpa, count(p.g) AS n, max(p.g) AS highest,
+       min(p.g) AS lowest, c.cohort_size
+FROM cohort c CROSS JOIN range(1, 9) r(i)
+LEFT JOIN pos p ON p.programme = c.programme AND p.position = r.i
+GROUP BY c.programme, r.i, c.cohort_size
+UNION ALL
+SELECT c.programme, NULL, round_even(sum(CAST(round(p.g * 10) AS BIGINT)) / (10.0 * count(p.g)) * 100, 0) / 100, count(p.g), max(p.g), min(p.g),
+       c.cohort_size
+FROM cohort c LEFT JOIN pos p ON p.programme = c.programme
+GROUP BY c.programme, c.cohort_size
+"""
