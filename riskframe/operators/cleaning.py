@@ -250,6 +250,10 @@ class OneHotModel(_FittedModel):
         return {f"{c}_{v}": F.coalesce((F.col(c) == F.lit(v)).cast("int"), F.lit(0))
                 for c in self.getInputCols() for v in vocab[c]}
 
+    def indicator_exprs(self) -> list:
+        """The indicators as expressions, in ``feature_names`` order."""
+        return list(self._indicators().values())
+
     def _transform(self, df: DataFrame) -> DataFrame:
         return df.withColumns(self._indicators())
 
