@@ -20,11 +20,14 @@ def _packed(df: DataFrame) -> Column:
 def first_per_key(df: DataFrame, keys: list[str], id_col: str) -> DataFrame:
     """One row per key: the one with the smallest ``id_col``.
 
-    Rows that share an id are copies, so exact repeats collapse too.
+    Rows that share an id are copies, so exact repeats collapse too, and one
+    ``min_by`` per column picks every value from that same row. Per-column
+    aggregates keep fixed-width buffers, so Spark can hash-aggregate (a packed
+    struct buffer would force a sort-based aggregate).
     """
-    return (df.groupBy(*keys)
-            .agg(F.min_by(_packed(df), F.col(id_col)).alias("_row"))
-            .select("_row.*"))
+    aggs = [F.min(id_col).alias(id_col)] + [
+        F.min_by(c, id_col).alias(c) for c in df.columns if c not in keys and c != id_col]
+    return df.groupBy(*keys).agg(*aggs).select(*df.columns)
 
 
 def last_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:

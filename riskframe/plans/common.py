@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import panel as panel_ops
@@ -35,13 +36,25 @@ class Tables:
     def panel(self) -> DataFrame:
         """The labelled student-by-semester panel, before imputation.
 
-        The plan (not its data) is shared by the jobs of one session.
+        About thirty jobs (profiles, fits, preparation) start from the panel,
+        and fitted stages read it once to fit and once to apply. It is one row
+        per student and semester, far smaller than the facts it aggregates,
+        so it is persisted (memory, spilling to disk) once per session and
+        root; blocks lost with an executor are recomputed from lineage.
+        ``release_panels`` frees it.
         """
         key = (self.spark.sparkContext.applicationId, self.root)
         df = _PANELS.get(key)
         if df is None or df.sparkSession is not self.spark:
             df = panel_ops.student_semester_panel(
                 self.academic_record, self.lms_activity, self.campus_behaviour,
-                self.student, self.risk_prediction)
+                self.student, self.risk_prediction).persist(StorageLevel.MEMORY_AND_DISK)
             _PANELS[key] = df
         return df
+
+
+def release_panels() -> None:
+    """Unpersist every panel kept by this process."""
+    for df in _PANELS.values():
+        df.unpersist()
+    _PANELS.clear()

@@ -9,6 +9,7 @@ result again instead of appending twice.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +77,13 @@ def cascade_changes(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+# Load order as waves: every table's parents are in an earlier wave.
+LOAD_WAVES = [
+    ["student", "counsellor", "model_registry"],
+    ["lms_activity", "academic_record", "campus_behaviour", "processed_features", "risk_prediction"],
+    ["shap_explanation", "intervention_log", "audit_log"],
+]
+
 RELOAD_INPUTS = ["student", "lms_activity", "campus_behaviour", "academic_record",
                  "risk_prediction", "shap_explanation", "model_registry", "counsellor",
                  "intervention_log", "audit_log"]
@@ -99,15 +107,21 @@ def reload_warehouse(spark: SparkSession, root: str, warehouse: str | None = Non
         fs = path.getFileSystem(conf)
         if fs.exists(path):
             fs.delete(path, True)
-    loaded = []
-    for name in schemas.LOAD_ORDER:
+    def load(name: str) -> DataFrame:
         if name == "processed_features":
             df = spark.createDataFrame([], schemas.struct_type(name))
         else:
             df = getattr(t, name).distinct()
         df.write.mode("overwrite").parquet(f"{base}/{name}")
         n = spark.read.parquet(f"{base}/{name}").agg(F.count(F.lit(1)).alias("rows_loaded"))
-        loaded.append(n.select(F.lit(name).alias("table_name"), "rows_loaded"))
+        return n.select(F.lit(name).alias("table_name"), "rows_loaded")
+
+    # Parents load before children: each wave waits for the one before it,
+    # and the tables of one wave load concurrently.
+    loaded = []
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for wave in LOAD_WAVES:
+            loaded.extend(pool.map(load, wave))
     out = loaded[0]
     for p in loaded[1:]:
         out = out.unionByName(p)

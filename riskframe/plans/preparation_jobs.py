@@ -4,8 +4,8 @@ Order: panel -> drop impossible GPAs -> median and mode imputation ->
 outlier capping -> type enforcement -> derived features -> encoding ->
 min-max scaling -> feature matrix -> stratified split -> SMOTE on train.
 Every fitted stage keeps its values, so the same preparation applies to new
-rows. The raw panel is written once to the work folder and every fit reads
-that copy, which both bounds recomputation and cuts the lineage.
+rows. Every fit reads the session's persisted panel, so the facts are
+aggregated once however many stages are fitted.
 """
 
 from __future__ import annotations
@@ -45,8 +45,8 @@ class Preparation:
 
 
 def _written_panel(spark: SparkSession, root: str) -> DataFrame:
-    _, panel = write_version(spark, Tables(spark, root).panel, "panel")
-    return panel
+    """The session's persisted panel (see ``Tables.panel``)."""
+    return Tables(spark, root).panel
 
 
 def prepare(spark: SparkSession, root: str, seed: int = 42) -> Preparation:

@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -94,9 +97,12 @@ def feature_histograms(spark: SparkSession, root: str, bins: int = 30) -> DataFr
 def feature_density(spark: SparkSession, root: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density of each measure at evenly spaced points.
 
-    Values are first reduced to (feature, value, multiplicity); each is then
-    matched with the feature's evaluation grid (``points`` rows per feature)
-    and summed per point.
+    Per feature (n values, sample sd s > 0, n >= 2): bandwidth s n^(-1/5) and
+    ``points`` grid points from min to max. The per-feature statistics are one
+    small aggregate (a row per feature); every partition then adds its
+    values' kernels onto the grids with NumPy and emits one partial sum per
+    grid point, and the partial sums are added up per point. No value is
+    paired with grid points as rows, and no feature is gathered in one task.
     """
     values = _long(Tables(spark, root).panel, HIST_FEATURES)
     stats = (values.groupBy("feature")
@@ -104,18 +110,34 @@ def feature_density(spark: SparkSession, root: str, points: int = 200) -> DataFr
                   F.min("value").alias("lo"), F.max("value").alias("hi"))
              .filter((F.col("n") >= 2) & (F.col("s") > 0))
              .withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))))
-    grid = stats.select(
-        "feature", "n", "h",
-        F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"),
-        "lo", "hi").withColumn(
-        "x", F.col("lo") + (F.col("point") - 1) * (F.col("hi") - F.col("lo")) / F.lit(points - 1))
-    counts = values.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("m"))
-    kernel = F.col("m") * F.exp(-F.pow((F.col("x") - F.col("value")) / F.col("h"), 2) / 2)
-    summed = (counts.join(grid, "feature")
-              .groupBy("feature", "point", "x", "n", "h").agg(F.sum(kernel).alias("k")))
+    grids = {r["feature"]: (r["n"], r["h"], np.linspace(r["lo"], r["hi"], points))
+             for r in stats.collect()}
+    shared = spark.sparkContext.broadcast(grids)
+
+    def partial_sums(batches):
+        g = shared.value
+        acc = {f: np.zeros(points) for f in g}
+        for pdf in batches:
+            for f, grp in pdf.groupby("feature"):
+                if f not in g:
+                    continue
+                _, h, xs = g[f]
+                v = grp["value"].to_numpy()
+                for start in range(0, len(v), 4096):
+                    chunk = v[start:start + 4096]
+                    acc[f] += np.exp(-0.5 * ((xs[:, None] - chunk[None, :]) / h) ** 2).sum(axis=1)
+        rows = [(f, i + 1, float(a[i])) for f, a in acc.items() for i in range(points)]
+        yield pd.DataFrame(rows, columns=["feature", "point", "k"])
+
+    partial = values.mapInPandas(partial_sums, "feature string, point int, k double")
+    summed = partial.groupBy("feature", "point").agg(F.sum("k").alias("k"))
+    grid_rows = spark.createDataFrame(
+        [(f, i + 1, float(xs[i]), int(n), float(h)) for f, (n, h, xs) in grids.items()
+         for i in range(points)],
+        "feature string, point int, x double, n long, h double")
     norm = F.lit(1.0) / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))
-    return summed.select("feature", F.col("point").cast("int").alias("point"), "x",
-                         (norm * F.col("k")).alias("density"))
+    return summed.join(grid_rows, ["feature", "point"]).select(
+        "feature", "point", "x", (norm * F.col("k")).alias("density"))
 
 
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
