@@ -388,3 +388,64 @@ def risk_score_and_tier(spark: SparkSession, root: str) -> DataFrame:
         "PredictionID", (w_low / total).alias("p_low"), (w_med / total).alias("p_medium"),
         (w_high / total).alias("p_high"))
     return scoring.risk_score_and_tier(probs)
+
+
+def intervention_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Risk before and after each logged intervention.
+
+    Before: the score of the prediction the intervention was logged for.
+    After: the student's first prediction strictly after the intervention
+    (greatest-first ties broken by PredictionID), found as an as-of lookup:
+    predictions and interventions of one student are ordered on one time line
+    and each intervention takes the next prediction after it. A student's time
+    line holds only their own predictions and interventions.
+    """
+    t = Tables(spark, root)
+    preds = t.risk_prediction.select("PredictionID", "StudentID", "RiskScore", "PredictionDate")
+    logs = t.intervention_log.select("LogID", "StudentID", "PredictionID", "DateLogged",
+                                     "InterventionType")
+    timeline = preds.select(
+        "StudentID", F.col("PredictionDate").alias("t"), F.lit(0).alias("kind"),
+        F.col("PredictionID").alias("eid"),
+        F.struct("PredictionID", "RiskScore", "PredictionDate").alias("pred")).unionByName(
+        logs.select("StudentID", F.col("DateLogged").alias("t"), F.lit(1).alias("kind"),
+                    F.col("LogID").alias("eid"), F.lit(None).cast(
+                        "struct<PredictionID:bigint,RiskScore:decimal(5,4),PredictionDate:timestamp_ntz>")
+                    .alias("pred")))
+    ahead = Window.partitionBy("StudentID").orderBy("t", "kind", "eid").rowsBetween(
+        1, Window.unboundedFollowing)
+    nxt = (timeline.withColumn("next_pred", F.first("pred", ignorenulls=True).over(ahead))
+           .filter(F.col("kind") == 1)
+           .select(F.col("eid").alias("LogID"), "next_pred"))
+    # Predictions sort before an intervention logged at the same instant, so
+    # "next" is strictly after it.
+    before = preds.select(F.col("PredictionID"), F.col("RiskScore").alias("score_before"))
+    out = (logs.join(before, "PredictionID", "inner").join(nxt, "LogID", "left"))
+    after_ok = F.col("next_pred.PredictionDate") > F.col("DateLogged")
+    return out.select(
+        "LogID", "StudentID", "InterventionType", "DateLogged",
+        F.col("score_before").cast("double").alias("score_before"),
+        F.when(after_ok, F.col("next_pred.RiskScore").cast("double")).alias("score_after"),
+        F.when(after_ok, (F.col("next_pred.RiskScore") - F.col("score_before")).cast("double"))
+        .alias("score_change"),
+        F.when(after_ok, F.datediff(F.to_date("next_pred.PredictionDate"), F.to_date("DateLogged")))
+        .alias("days_to_next_prediction"))
+
+
+def attendance_drop_alert(spark: SparkSession, root: str, drop_points: float = 10.0) -> DataFrame:
+    """Semester-on-semester falls in mean campus attendance of more than ``drop_points``.
+
+    Built on the semester campus means; each student's semesters are ordered
+    by label, so the window holds one student's handful of semesters.
+    """
+    from riskframe.operators.panel import campus_by_semester as campus_means
+    sem = campus_means(Tables(spark, root).campus_behaviour).select(
+        "StudentID", "Semester", "AvgAttendanceRate")
+    w = Window.partitionBy("StudentID").orderBy("Semester")
+    prev = sem.withColumns({"PreviousSemester": F.lag("Semester").over(w),
+                            "PreviousAttendance": F.lag("AvgAttendanceRate").over(w)})
+    drop = F.col("PreviousAttendance") - F.col("AvgAttendanceRate")
+    return (prev.filter(drop > drop_points)
+            .select("StudentID", "Semester", "PreviousSemester",
+                    F.col("PreviousAttendance").alias("previous_attendance"),
+                    F.col("AvgAttendanceRate").alias("attendance"), drop.alias("drop_points")))

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the reporting jobs in ``report_jobs``."""
 
-from riskframe.plans.panel_sql import ACADEMIC_DEDUPED_CTE, SEMESTER
+from riskframe.plans.panel_sql import ACADEMIC_DEDUPED_CTE, CAMPUS_SEMESTER_CTE, SEMESTER
 
 LATEST_PER_STUDENT_SQL = """
 SELECT * FROM risk_prediction p
@@ -287,3 +287,32 @@ SELECT PredictionID, p_low, p_medium, p_high, risk,
             WHEN p_medium >= p_high THEN 'medium' ELSE 'high' END AS prediction
 FROM r
 """
+
+INTERVENTION_EFFECT_SQL = """
+SELECT l.LogID, l.StudentID, l.InterventionType, l.DateLogged,
+       CAST(p.RiskScore AS DOUBLE) AS score_before,
+       CAST(n.RiskScore AS DOUBLE) AS score_after,
+       CAST(n.RiskScore - p.RiskScore AS DOUBLE) AS score_change,
+       CAST(CAST(n.PredictionDate AS DATE) - CAST(l.DateLogged AS DATE) AS INTEGER)
+         AS days_to_next_prediction
+FROM intervention_log l
+JOIN risk_prediction p ON p.PredictionID = l.PredictionID
+LEFT JOIN LATERAL (
+  SELECT q.RiskScore, q.PredictionDate FROM risk_prediction q
+  WHERE q.StudentID = l.StudentID AND q.PredictionDate > l.DateLogged
+  ORDER BY q.PredictionDate, q.PredictionID LIMIT 1
+) n ON true
+"""
+
+ATTENDANCE_DROP_ALERT_SQL = f"""
+WITH {CAMPUS_SEMESTER_CTE.strip()},
+s AS (
+  SELECT StudentID, Semester, AvgAttendanceRate,
+         lag(Semester) OVER (PARTITION BY StudentID ORDER BY Semester) AS PreviousSemester,
+         lag(AvgAttendanceRate) OVER (PARTITION BY StudentID ORDER BY Semester) AS prev
+  FROM campus_sem
+)
+SELECT StudentID, Semester, PreviousSemester, prev AS previous_attendance,
+       AvgAttendanceRate AS attendance, prev - AvgAttendanceRate AS drop_points
+FROM s WHERE prev - AvgAttendanceRate > 10
+"""
