@@ -172,3 +172,36 @@ def minmax_scale(spark: SparkSession, root: str) -> DataFrame:
              for c in panel_ops.CONT18]
     return (derived.select("RecordID", F.explode(F.array(*pairs)).alias("p"))
             .select("RecordID", "p.feature", "p.scaled"))
+
+
+def filter_reviewed_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Student, label, time and id of every reviewed prediction (the label source)."""
+    return (Tables(spark, root).risk_prediction.filter(F.col("Reviewed") == 1)
+            .select("StudentID", "RiskLabel", "PredictionDate", "PredictionID"))
+
+
+def drop_unlabelled(spark: SparkSession, root: str) -> DataFrame:
+    """Student-semester rows before the label filter, minus those without a label.
+
+    The panel's last step on its own: academic rows joined to their
+    aggregates, attributes and latest reviewed label (left join), then rows
+    whose label is missing or null dropped.
+    """
+    t = Tables(spark, root)
+    base = panel_ops.dedupe_academic(t.academic_record.select(*panel_ops.ACADEMIC_COLUMNS))
+    labels = latest_label_op(t.risk_prediction)
+    joined = (base.join(panel_ops.lms_by_semester(t.lms_activity), ["StudentID", "Semester"], "left")
+              .join(panel_ops.campus_by_semester(t.campus_behaviour), ["StudentID", "Semester"], "left")
+              .join(t.student.select("StudentID", *panel_ops.STUDENT_ATTRIBUTES), "StudentID", "left")
+              .join(labels, "StudentID", "left"))
+    return joined.dropna(subset=["RiskLabel"]).select(*panel_ops.PANEL_COLUMNS)
+
+
+def semester_bucket(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct fact date of the activity and campus feeds with its semester label."""
+    t = Tables(spark, root)
+    dates = (t.lms_activity.select(F.col("WeekOf").alias("fact_date"))
+             .unionByName(t.campus_behaviour.select(F.col("RecordDate").alias("fact_date")))
+             .distinct())
+    from riskframe.functions.columns import semester_of
+    return dates.select("fact_date", semester_of("fact_date").alias("Semester"))

@@ -260,3 +260,14 @@ SELECT RecordID, longf.feature,
        CASE WHEN x IS NULL THEN NULL WHEN hi = lo THEN 0.0 ELSE (x - lo) / (hi - lo) END AS scaled
 FROM longf JOIN b USING (feature)
 """
+
+FILTER_REVIEWED_LABELS_SQL = """
+SELECT StudentID, RiskLabel, PredictionDate, PredictionID FROM risk_prediction WHERE Reviewed = 1
+"""
+
+DROP_UNLABELLED_SQL = STUDENT_SEMESTER_PANEL_SQL
+
+SEMESTER_BUCKET_SQL = f"""
+SELECT fact_date, {SEMESTER.format(d='fact_date')} AS Semester
+FROM (SELECT WeekOf AS fact_date FROM lms_activity UNION SELECT RecordDate FROM campus_behaviour)
+"""

@@ -108,3 +108,28 @@ def audit_trail(spark: SparkSession, root: str) -> DataFrame:
     _, written = write_version(spark, entries, "audit_entries")
     append_new(spark, written, "audit_trail", ["event_id"])
     return written.orderBy(F.desc("time"), F.desc("event_id"))
+
+
+def filter_by_tier(spark: SparkSession, root: str, tier: str = "high") -> DataFrame:
+    """Patched roster records of one tier (exact text); ``all`` keeps every record."""
+    r = current_roster(spark, root)
+    return r if tier == "all" else r.filter(F.col("tier") == tier)
+
+
+def dashboard_counts(spark: SparkSession, root: str) -> DataFrame:
+    """One row: roster total, records per tier, and active staff."""
+    t = Tables(spark, root)
+    active_staff = t.counsellor.agg(F.count_if(F.col("IsActive") == 1)).scalar()
+    stats = ro.risk_statistics(current_roster(spark, root))
+    return stats.select("total", "high", "medium", "low", active_staff.alias("active_staff"))
+
+
+def scan_snapshot_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Round trip of the snapshot through headed CSV files and the declared schema.
+
+    The snapshot is exported as CSV (the format the scoring service ingests)
+    and read back with ``read_snapshot_csv``; every row comes back typed.
+    """
+    from riskframe.sources.tables import read_snapshot_csv
+    path, _ = write_version(spark, read_snapshot(spark, root), "snapshot_csv", fmt="csv")
+    return read_snapshot_csv(spark, path)

@@ -121,3 +121,21 @@ SELECT a.event_id, a.event_time AS time, a.user, 'Updated student' AS action, a.
 FROM ap a
 ORDER BY time DESC, a.event_id DESC
 """
+
+FILTER_BY_TIER_SQL = f"""
+WITH {ROSTER_CTE.strip()}
+SELECT id, name, programme, year, gpa, attendance, lmsLogins, facilityAccess, risk, tier,
+       explanation, intervention, shap, lastUpdated
+FROM roster WHERE tier = 'high'
+"""
+
+DASHBOARD_COUNTS_SQL = f"""
+WITH {ROSTER_CTE.strip()}
+SELECT count(*) AS total, count(*) FILTER (WHERE tier = 'high') AS high,
+       count(*) FILTER (WHERE tier = 'medium') AS medium,
+       count(*) FILTER (WHERE tier = 'low') AS low,
+       (SELECT count(*) FROM counsellor WHERE IsActive = 1) AS active_staff
+FROM roster
+"""
+
+SCAN_SNAPSHOT_CSV_SQL = "SELECT * FROM student_snapshot"
