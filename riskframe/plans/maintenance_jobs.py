@@ -31,9 +31,20 @@ def insert_if_absent(spark: SparkSession, root: str,
     cut = F.lit(cutoff).cast("timestamp_ntz")
     target = lms.filter(F.col("RecordedAt") < cut).distinct()
     batch = lms.filter(F.col("RecordedAt") >= cut).distinct()
-    candidates = first_per_key(batch, ["StudentID", "WeekOf"], "ActivityID")
-    appended = candidates.join(target.select("StudentID", "WeekOf"), ["StudentID", "WeekOf"],
-                               "left_anti")
+    return append_new_keys(target, batch)
+
+
+def append_new_keys(target: DataFrame, batch: DataFrame,
+                    keys: tuple[str, ...] = ("StudentID", "WeekOf"),
+                    id_col: str = "ActivityID") -> DataFrame:
+    """``target`` plus the batch rows whose natural key it lacks.
+
+    Of batch rows sharing a key only the smallest id is a candidate; an anti
+    join against the target's keys keeps the new ones. Running it again with
+    the result as target appends nothing.
+    """
+    candidates = first_per_key(batch, list(keys), id_col)
+    appended = candidates.join(target.select(*keys), list(keys), "left_anti")
     return target.unionByName(appended.select(*target.columns))
 
 

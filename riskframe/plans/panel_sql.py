@@ -271,3 +271,13 @@ SEMESTER_BUCKET_SQL = f"""
 SELECT fact_date, {SEMESTER.format(d='fact_date')} AS Semester
 FROM (SELECT WeekOf AS fact_date FROM lms_activity UNION SELECT RecordDate FROM campus_behaviour)
 """
+
+OUTLIERS_CAPPED_SQL = f"""
+WITH {PANEL_CTE.strip()},
+med AS (SELECT {', '.join(f'quantile_cont(CAST({c} AS DOUBLE), 0.5) AS m_{c}' for c in OUT6)} FROM panel),
+imp AS (SELECT {', '.join(f'coalesce(CAST({c} AS DOUBLE), m_{c}) AS {c}' for c in OUT6)} FROM panel, med),
+q AS (SELECT {', '.join(f'quantile_cont({c}, 0.25) AS q1_{c}, quantile_cont({c}, 0.75) AS q3_{c}' for c in OUT6)}
+      FROM imp)
+""" + "\nUNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} < q1_{c} - 1.5 * (q3_{c} - q1_{c})
+       OR {c} > q3_{c} + 1.5 * (q3_{c} - q1_{c})) AS values_capped FROM imp, q""" for c in OUT6)
