@@ -99,9 +99,10 @@ def feature_density(spark: SparkSession, root: str, points: int = 200) -> DataFr
 
     Per feature (n values, sample sd s > 0, n >= 2): bandwidth s n^(-1/5) and
     ``points`` grid points from min to max. The per-feature statistics are one
-    small aggregate (a row per feature); every partition then adds its
-    values' kernels onto the grids with NumPy and emits one partial sum per
-    grid point, and the partial sums are added up per point. No value is
+    small aggregate (a row per feature). Values are reduced to distinct
+    (feature, value, multiplicity) with a map-side combine; every partition
+    then adds their weighted kernels onto the grids with NumPy and emits one
+    partial sum per grid point, and the partial sums are added up per point. No value is
     paired with grid points as rows, and no feature is gathered in one task.
     """
     values = _long(Tables(spark, root).panel, HIST_FEATURES)
@@ -123,13 +124,16 @@ def feature_density(spark: SparkSession, root: str, points: int = 200) -> DataFr
                     continue
                 _, h, xs = g[f]
                 v = grp["value"].to_numpy()
+                m = grp["m"].to_numpy().astype(float)
                 for start in range(0, len(v), 4096):
                     chunk = v[start:start + 4096]
-                    acc[f] += np.exp(-0.5 * ((xs[:, None] - chunk[None, :]) / h) ** 2).sum(axis=1)
+                    kern = np.exp(-0.5 * ((xs[:, None] - chunk[None, :]) / h) ** 2)
+                    acc[f] += kern @ m[start:start + 4096]
         rows = [(f, i + 1, float(a[i])) for f, a in acc.items() for i in range(points)]
         yield pd.DataFrame(rows, columns=["feature", "point", "k"])
 
-    partial = values.mapInPandas(partial_sums, "feature string, point int, k double")
+    counts = values.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("m"))
+    partial = counts.mapInPandas(partial_sums, "feature string, point int, k double")
     summed = partial.groupBy("feature", "point").agg(F.sum("k").alias("k"))
     grid_rows = spark.createDataFrame(
         [(f, i + 1, float(xs[i]), int(n), float(h)) for f, (n, h, xs) in grids.items()
