@@ -111,13 +111,13 @@ def reload_warehouse(spark: SparkSession, root: str, warehouse: str | None = Non
     """
     t = Tables(spark, root)
     base = warehouse or store_path(spark, "warehouse")
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
+    # Clear children before parents: each table is overwritten with an empty
+    # frame of its declared schema, so no file is deleted outside Spark's own
+    # overwrite of the table it writes.
     for name in reversed(schemas.LOAD_ORDER):
-        path = jvm.org.apache.hadoop.fs.Path(f"{base}/{name}")
-        fs = path.getFileSystem(conf)
-        if fs.exists(path):
-            fs.delete(path, True)
+        spark.createDataFrame([], schemas.struct_type(name)).write.mode("overwrite").parquet(
+            f"{base}/{name}")
+
     def load(name: str) -> DataFrame:
         if name == "processed_features":
             df = spark.createDataFrame([], schemas.struct_type(name))
