@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import round_even
+from riskframe.operators.quantiles import exact_quantiles
 
 
 class _ColumnsParams(Params):
@@ -100,14 +101,14 @@ class MedianImputerModel(_FittedModel):
 class MedianImputer(_ColumnsEstimator):
     """Exact median of each column (interpolated for an even count).
 
-    ``percentile`` is exact and merges per-task value counts; its memory grows
-    with the number of distinct values, which for aggregated panel measures
-    stays far below the row count. For raw feeds use ``approx_quartiles``.
+    Computed by ``quantiles.exact_quantiles``: exact, with memory bounded by
+    the approximation accuracy rather than by the number of distinct values.
     """
     model_class = MedianImputerModel
 
     def _stats(self, df: DataFrame) -> dict:
-        return per_column(df, self.getInputCols(), lambda v: F.percentile(v, 0.5))
+        q = exact_quantiles(df, self.getInputCols(), [0.5])
+        return {c: q[c][0] for c in self.getInputCols()}
 
 
 # ------------------------------------------------------------------ modes ----
@@ -171,9 +172,8 @@ class OutlierCapper(_ColumnsEstimator):
     model_class = OutlierCapperModel
 
     def _stats(self, df: DataFrame) -> dict:
-        q = per_column(df, self.getInputCols(),
-                       lambda v: F.percentile(v, F.array(F.lit(0.25), F.lit(0.75))))
-        return {c: (list(q[c]) if q[c] is not None else [None, None]) for c in self.getInputCols()}
+        q = exact_quantiles(df, self.getInputCols(), [0.25, 0.75])
+        return {c: (q[c] if q[c][0] is not None else [None, None]) for c in self.getInputCols()}
 
 
 # ------------------------------------------------------------ min-max ----
