@@ -2,13 +2,13 @@
 
 Spark's exact ``percentile`` merges every distinct value of a group in one
 task, which does not scale to very large columns. Here the exact answer is
-found in three bounded passes:
+found with two passes over the data and a small pick on the driver:
 
 1. ``percentile_approx`` (rank error at most n / accuracy) gives, per column
    and quantile, a lower and an upper value bracketing the target ranks;
-2. one aggregate counts, per column, the values below each lower bracket and
-   reduces the values inside each bracket to distinct (value, count) pairs, so
-   repeated values (many zeros, say) cost one pair;
+2. one grouped aggregate counts, per column and quantile, the values below the
+   bracket and reduces the values inside it to distinct (value, count) pairs,
+   so repeated values (many zeros, say) cost one pair;
 3. the target ranks are picked from those few pairs, with linear
    interpolation between neighbouring order statistics (pandas' default).
 
@@ -56,15 +56,19 @@ def exact_quantiles(df: DataFrame, cols: list[str], qs: list[float],
     bracket_df = spark.createDataFrame(
         [(c, float(q), float(lo), float(hi)) for (c, q), (_, lo, hi) in brackets.items()],
         "feature string, q double, lo double, hi double")
-    tagged = values.join(F.broadcast(bracket_df), "feature")
-    below = (tagged.groupBy("feature", "q")
-             .agg(F.count_if(F.col("value") < F.col("lo")).alias("below")).collect())
-    inside = (tagged.filter((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
-              .groupBy("feature", "q", "value").agg(F.count(F.lit(1)).alias("m")).collect())
-    below_of = {(r["feature"], r["q"]): r["below"] for r in below}
+    tagged = values.join(F.broadcast(bracket_df), "feature").filter(F.col("value") <= F.col("hi"))
+    # One aggregate: values below the bracket share the null key (their count),
+    # values inside it keep their own key (one row per distinct value).
+    key = F.when(F.col("value") >= F.col("lo"), F.col("value"))
+    counted = (tagged.groupBy("feature", "q", key.alias("v"))
+               .agg(F.count(F.lit(1)).alias("m")).collect())
+    below_of: dict = {}
     pairs: dict = {}
-    for r in inside:
-        pairs.setdefault((r["feature"], r["q"]), []).append((r["value"], r["m"]))
+    for r in counted:
+        if r["v"] is None:
+            below_of[(r["feature"], r["q"])] = r["m"]
+        else:
+            pairs.setdefault((r["feature"], r["q"]), []).append((r["v"], r["m"]))
 
     out: dict[str, list[float | None]] = {c: [] for c in cols}
     fallback = set()
