@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.columns import round_even
 from riskframe.operators import features
 from riskframe.operators.cleaning import unpivot_expr
+from riskframe.operators.quantiles import exact_quantiles
 from riskframe.operators.panel import NUM15
 from riskframe.plans.common import Tables
 from riskframe.plans.panel_jobs import with_derived
@@ -196,14 +197,22 @@ def _summary_input(panel: DataFrame) -> DataFrame:
 
 
 def summary_statistics(spark: SparkSession, root: str) -> DataFrame:
-    """Count, mean, sd, min, quartiles and max for the measures and derived features."""
+    """Count, mean, sd, min, quartiles and max for the measures and derived features.
+
+    Moments come from one grouped aggregate; the quartiles are the exact,
+    bounded-memory quantiles of ``operators.quantiles`` (one value per feature
+    and quartile reaches the driver) and are attached as a literal map.
+    """
     df = _summary_input(Tables(spark, root).panel)
     names = NUM15 + SUMMARY_EXTRA
+    quartiles = exact_quantiles(df, names, [0.25, 0.5, 0.75])
+    lookup = F.create_map(*[x for n in names if quartiles[n][0] is not None
+                            for x in (F.lit(n), F.array(*[F.lit(float(v)) for v in quartiles[n]]))])
     stats = (_long(df, names).groupBy("feature")
              .agg(F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
                   F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-                  F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
-                  F.max("value").alias("max")))
+                  F.max("value").alias("max"))
+             .withColumn("q", F.try_element_at(lookup, F.col("feature"))))
     return stats.select(
         "feature", F.col("count").cast("long").alias("count"),
         round_even(F.col("mean"), 4).alias("mean"),
