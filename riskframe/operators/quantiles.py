@@ -101,3 +101,63 @@ def exact_quantiles(df: DataFrame, cols: list[str], qs: list[float],
         for r in exact:
             out[r["feature"]] = list(r["p"])
     return out
+
+
+def grouped_exact_quantiles(df: DataFrame, keys: list[str], value: str, qs: list[float],
+                            accuracy: int = ACCURACY) -> DataFrame:
+    """Exact per-group quantiles (linear interpolation), fully distributed.
+
+    Returns ``keys..., q, quantile`` for every group with at least one
+    non-null value. Groups are identified by the JSON of their key values, so
+    a null key is a group of its own. Per group the same bracket method as
+    ``exact_quantiles`` applies; the rank search runs as a window over each
+    group's bracket rows (a few per group), and groups whose bracket missed
+    fall back to Spark's exact ``percentile``.
+    """
+    from pyspark.sql import Window
+
+    gid = F.to_json(F.struct(*[F.col(k) for k in keys]))
+    v = (df.select(gid.alias("_g"), *keys, F.col(value).cast("double").alias("_v"))
+         .filter("_v IS NOT NULL AND NOT isnan(_v)"))
+    eps = 2.0 / accuracy
+    probes = sorted({min(1.0, max(0.0, q + d)) for q in qs for d in (-eps, eps)})
+    pos = {p: i for i, p in enumerate(probes)}
+    approx = v.groupBy("_g").agg(F.first(F.struct(*keys)).alias("_keys"),
+                                 F.count(F.lit(1)).alias("_n"),
+                                 F.percentile_approx("_v", probes, accuracy).alias("_a"))
+    per_q = F.array(*[F.struct(F.lit(float(q)).alias("q"),
+                               F.col("_a")[pos[min(1.0, max(0.0, q - eps))]].alias("lo"),
+                               F.col("_a")[pos[min(1.0, max(0.0, q + eps))]].alias("hi"))
+                      for q in qs])
+    br = (approx.select("_g", "_keys", "_n", F.explode(per_q).alias("b"))
+          .select("_g", "_keys", "b.q", "b.lo", "b.hi",
+                  ((F.col("_n") - 1) * F.col("b.q")).alias("_h"))
+          .withColumn("_r0", F.floor("_h")).withColumn("_r1", F.ceil("_h")))
+    tagged = (v.select("_g", "_v").join(br.select("_g", "q", "lo", "hi"), "_g")
+              .filter(F.col("_v") <= F.col("hi")))
+    counted = tagged.groupBy("_g", "q", F.when(F.col("_v") >= F.col("lo"), F.col("_v")).alias("_k")) \
+        .agg(F.count(F.lit(1)).alias("_m"))
+    below = counted.filter(F.col("_k").isNull()).select("_g", "q", F.col("_m").alias("_below"))
+    band = (counted.filter(F.col("_k").isNotNull()).join(below, ["_g", "q"], "left")
+            .join(br.select("_g", "q", "_h", "_r0", "_r1"), ["_g", "q"]))
+    earlier = Window.partitionBy("_g", "q").orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
+    band = band.withColumn("_start", F.coalesce("_below", F.lit(0))
+                           + F.coalesce(F.sum("_m").over(earlier), F.lit(0)))
+    def hit(r):
+        return (F.col("_start") <= F.col(r)) & (F.col(r) < F.col("_start") + F.col("_m"))
+    picked = band.groupBy("_g", "q", "_h", "_r0").agg(
+        F.max(F.when(hit("_r0"), F.col("_k"))).alias("_v0"),
+        F.max(F.when(hit("_r1"), F.col("_k"))).alias("_v1"))
+    result = br.select("_g", "_keys", "q").join(picked, ["_g", "q"], "left").withColumn(
+        "quantile", F.col("_v0") + (F.col("_h") - F.col("_r0")) * (F.col("_v1") - F.col("_v0")))
+    found = result.filter(F.col("quantile").isNotNull())
+    missed = result.filter(F.col("quantile").isNull()).select("_g").distinct()
+    exact = (v.join(missed, "_g", "left_semi").groupBy("_g")
+             .agg(F.first(F.struct(*keys)).alias("_keys"),
+                  F.percentile("_v", F.array(*[F.lit(float(q)) for q in qs])).alias("_p"))
+             .select("_g", "_keys", F.posexplode("_p").alias("_i", "quantile"))
+             .select("_g", "_keys",
+                     F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("_i") + 1).alias("q"),
+                     "quantile"))
+    out = found.select("_g", "_keys", "q", "quantile").unionByName(exact)
+    return out.select(*[F.col(f"_keys.{k}").alias(k) for k in keys], "q", "quantile")

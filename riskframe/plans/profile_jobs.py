@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.columns import round_even
 from riskframe.operators import features
 from riskframe.operators.cleaning import unpivot_expr
-from riskframe.operators.quantiles import exact_quantiles
+from riskframe.operators.quantiles import exact_quantiles, grouped_exact_quantiles
 from riskframe.operators.panel import NUM15
 from riskframe.plans.common import Tables
 from riskframe.plans.panel_jobs import with_derived
@@ -170,15 +170,15 @@ def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
 def box_stats_by_label(spark: SparkSession, root: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of six measures per risk label.
 
-    Quartiles come from one grouped aggregate; whiskers and outlier counts
-    from two more passes joined to that small per-(label, feature) table.
+    Quartiles are exact with bounded memory per (label, feature) group
+    (``operators.quantiles``); whiskers and outlier counts come from two more
+    passes joined to that small per-group table.
     """
     values = _long(Tables(spark, root).panel, BOX_FEATURES, keep=["RiskLabel"])
     keys = ["RiskLabel", "feature"]
-    q = (values.groupBy(*keys)
-         .agg(F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"))
-         .select(*keys, F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                 F.col("q")[2].alias("q3")))
+    qt = grouped_exact_quantiles(values, keys, "value", [0.25, 0.5, 0.75])
+    q = qt.groupBy(*keys).agg(*[F.max(F.when(F.col("q") == p, F.col("quantile"))).alias(name)
+                                for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))])
     iqr = F.col("q3") - F.col("q1")
     joined = values.join(q, keys)
     whiskers = joined.groupBy(*keys, "q1", "median", "q3").agg(

@@ -16,6 +16,7 @@ from riskframe.functions.columns import month_start, semester_end, semester_of
 from riskframe.operators import scoring
 from riskframe.operators.facts import first_per_key, last_per_key, latest_with_ties
 from riskframe.operators.panel import dedupe_academic
+from riskframe.operators.quantiles import grouped_exact_quantiles
 from riskframe.plans.common import Tables
 
 # Stored contribution names in their fixed tie-break order.
@@ -273,14 +274,20 @@ def _hours_between(start: str, end: str):
 
 
 def review_turnaround(spark: SparkSession, root: str) -> DataFrame:
-    """Review count, exact median and worst hours to review per version and label."""
+    """Review count, exact median and worst hours to review per version and label.
+
+    The median is exact with bounded memory per group (``operators.quantiles``);
+    a null label is a group of its own.
+    """
     p = Tables(spark, root).risk_prediction.filter(
         (F.col("Reviewed") == 1) & F.col("ReviewedAt").isNotNull())
     p = p.select("ModelVersion", "RiskLabel", _hours_between("PredictionDate", "ReviewedAt").alias("h"))
-    return p.groupBy("ModelVersion", "RiskLabel").agg(
-        F.count(F.lit(1)).alias("reviews"),
-        F.percentile("h", 0.5).alias("median_hours"),
-        F.max("h").alias("max_hours"))
+    keys = ["ModelVersion", "RiskLabel"]
+    counts = p.groupBy(*keys).agg(F.count(F.lit(1)).alias("reviews"), F.max("h").alias("max_hours"))
+    medians = grouped_exact_quantiles(p, keys, "h", [0.5]).select(
+        *[F.col(k).alias(f"_m_{k}") for k in keys], F.col("quantile").alias("median_hours"))
+    same = [counts[k].eqNullSafe(medians[f"_m_{k}"]) for k in keys]
+    return counts.join(medians, same, "left").select(*keys, "reviews", "median_hours", "max_hours")
 
 
 def model_version_monthly(spark: SparkSession, root: str) -> DataFrame:
