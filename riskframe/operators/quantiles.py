@@ -14,7 +14,9 @@ found with two passes over the data and a small pick on the driver:
 
 Only the bracket contents reach the driver: about 4 n / accuracy distinct
 values per column and quantile. If a bracket should ever miss its rank, that
-column falls back to Spark's exact ``percentile``.
+column falls back to Spark's exact ``percentile``. Inputs of at most
+``SMALL_INPUT_ROWS`` values (checked with a count) use ``percentile``
+directly, its memory then being bounded by that limit.
 """
 
 from __future__ import annotations
@@ -25,6 +27,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ACCURACY = 100_000
+# Up to this many values, Spark's exact ``percentile`` (which holds a group's
+# distinct values in one task) is bounded by the limit itself and is cheaper
+# than bracketing; larger inputs use the bracket method.
+SMALL_INPUT_ROWS = 2_000_000
 
 
 def _long(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -34,9 +40,16 @@ def _long(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, cols: list[str], qs: list[float],
-                    accuracy: int = ACCURACY) -> dict[str, list[float | None]]:
+                    accuracy: int = ACCURACY,
+                    small_limit: int = SMALL_INPUT_ROWS) -> dict[str, list[float | None]]:
     """{column: [quantile per q]} with linear interpolation; None for an empty column."""
     values = _long(df, cols)
+    if values.count() <= small_limit:
+        rows = (values.groupBy("feature")
+                .agg(F.percentile("value", F.array(*[F.lit(float(q)) for q in qs])).alias("p"))
+                .collect())
+        got = {r["feature"]: list(r["p"]) for r in rows}
+        return {c: got.get(c, [None] * len(qs)) for c in cols}
     eps = 2.0 / accuracy
     probes = sorted({min(1.0, max(0.0, q + d)) for q in qs for d in (-eps, eps)})
     approx = {r["feature"]: (r["n"], dict(zip(probes, r["a"])))
@@ -104,7 +117,8 @@ def exact_quantiles(df: DataFrame, cols: list[str], qs: list[float],
 
 
 def grouped_exact_quantiles(df: DataFrame, keys: list[str], value: str, qs: list[float],
-                            accuracy: int = ACCURACY) -> DataFrame:
+                            accuracy: int = ACCURACY,
+                            small_limit: int = SMALL_INPUT_ROWS) -> DataFrame:
     """Exact per-group quantiles (linear interpolation), fully distributed.
 
     Returns ``keys..., q, quantile`` for every group with at least one
@@ -119,6 +133,13 @@ def grouped_exact_quantiles(df: DataFrame, keys: list[str], value: str, qs: list
     gid = F.to_json(F.struct(*[F.col(k) for k in keys]))
     v = (df.select(gid.alias("_g"), *keys, F.col(value).cast("double").alias("_v"))
          .filter("_v IS NOT NULL AND NOT isnan(_v)"))
+    qarr = F.array(*[F.lit(float(q)) for q in qs])
+    if v.count() <= small_limit:
+        return (v.groupBy("_g").agg(F.first(F.struct(*keys)).alias("_keys"),
+                                     F.percentile("_v", qarr).alias("_p"))
+                .select("_keys", F.posexplode("_p").alias("_i", "quantile"))
+                .select(*[F.col(f"_keys.{k}").alias(k) for k in keys],
+                        F.element_at(qarr, F.col("_i") + 1).alias("q"), "quantile"))
     eps = 2.0 / accuracy
     probes = sorted({min(1.0, max(0.0, q + d)) for q in qs for d in (-eps, eps)})
     pos = {p: i for i, p in enumerate(probes)}
@@ -150,6 +171,11 @@ def grouped_exact_quantiles(df: DataFrame, keys: list[str], value: str, qs: list
         F.max(F.when(hit("_r1"), F.col("_k"))).alias("_v1"))
     result = br.select("_g", "_keys", "q").join(picked, ["_g", "q"], "left").withColumn(
         "quantile", F.col("_v0") + (F.col("_h") - F.col("_r0")) * (F.col("_v1") - F.col("_v0")))
+    # The result (one row per group and quantile) feeds both the found rows
+    # and the miss check; writing it once keeps the plan from running twice.
+    from riskframe.sources.sinks import write_version
+    _, result = write_version(df.sparkSession, result.select("_g", "_keys", "q", "quantile"),
+                              "group_quantiles")
     found = result.filter(F.col("quantile").isNotNull())
     missed = result.filter(F.col("quantile").isNull()).select("_g").distinct()
     exact = (v.join(missed, "_g", "left_semi").groupBy("_g")
