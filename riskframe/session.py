@@ -7,7 +7,6 @@ names in ``spark.checkpoint.dir``. Only a local session without that setting
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -71,9 +70,5 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the work folder for one run of one job."""
-    base = work_dir(spark)
-    path = f"{base}/riskframe-out/{name}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file://"):
-        os.makedirs(path.replace("file://", ""), exist_ok=True)
-    return path
+    """A fresh path under the work folder for one run of one job; Spark's writers create it."""
+    return f"{work_dir(spark)}/riskframe-out/{name}/{uuid.uuid4().hex}"
