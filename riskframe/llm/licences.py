@@ -35,7 +35,8 @@ EQUIVALENT_WORDS = {
     "https": "http",
 }
 COPYRIGHT_LINE = re.compile(
-    r"^\W*(?:copyright\b(?=.*(?:\d{4}|\(c\)|©|<year>|\[yyyy\]))|\(c\) |© |all rights reserved\W*$).*$",
+    r"^\W*(?:copyright\b(?=.*(?:\d{4}|\(c\)|©|<year>|\[yyyy\]))|\(c\) |© "
+    r"|all rights reserved\W*$).*$",
     re.IGNORECASE | re.MULTILINE)
 WORD = re.compile(r"[^\W_]+")
 

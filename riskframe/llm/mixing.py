@@ -131,7 +131,8 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     mixed = placed.join(closing, placed["source"].eqNullSafe(closing["of"]), "left")
     closes = F.coalesce((F.col("before") == F.col("closing")) & (F.col("size") > 0)
                         & (F.col("again") == 0), F.lit(False)).cast("long")
-    copies = F.when(F.col("size") == 0, F.lit(1)).otherwise(F.col("whole") + F.col("again") + closes)
+    copies = F.when(F.col("size") == 0, F.lit(1)).otherwise(
+        F.col("whole") + F.col("again") + closes)
     return (mixed.withColumn("copies", copies)
             .select("id", "source", "size", "source_size", "target", "copies",
                     (F.col("copies") * F.col("size")).alias("taken"), "before",

@@ -2,8 +2,8 @@
 
 Each tree halves a sample of the vectors again and again by a plane between two of
 them. All trees are searched through one priority queue, which opens the leaves whose
-planes the query lies closest to, whatever tree they are in. The vectors in the opened leaves are
-then compared exactly.
+planes the query lies closest to, whatever tree they are in. The vectors in the opened
+leaves are then compared exactly.
 """
 
 from __future__ import annotations
@@ -118,8 +118,9 @@ def nearest(vectors: DataFrame, queries: Column, neighbours: int = 5, id_col: st
 
     The trees are grown from ``sample_rows`` vectors drawn by hash, which bounds them; every
     vector is then filed in them. A query opens leaves until they hold ``candidates`` sampled
-    vectors; on vectors without any grouping that takes about half of them. Equal vectors are compared once: of each, the ``neighbours`` + 1 smallest ids are
-    enough for any answer.
+    vectors; where vectors don't cluster, good answers take about half of the sample. Equal
+    vectors are compared once: of each, the ``neighbours`` + 1 smallest ids are enough for any
+    answer.
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"),
                           F.coalesce(queries, F.lit(False)).alias("asks"))
@@ -147,7 +148,8 @@ def nearest(vectors: DataFrame, queries: Column, neighbours: int = 5, id_col: st
                 leaves = forest.value.leaves(_unit(_matrix(part.column("vector"))))
                 taken = pa.array(np.repeat(np.arange(part.num_rows), leaves.shape[1]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(leaves.ravel()), *(part.column(c).take(taken) for c in ("id", "vector"))],
+                    [pa.array(leaves.ravel()),
+                     *(part.column(c).take(taken) for c in ("id", "vector"))],
                     names=["leaf", "id", "vector"])
 
     def open_leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

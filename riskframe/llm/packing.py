@@ -138,7 +138,8 @@ def pack_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text
                 if used == window:
                     sequence, used = next(names), 0
                 part = ids[start:start + window - used]
-                out.append((row["id"], row["start"] + start, part, row["doc_tokens"], sequence, used))
+                out.append((row["id"], row["start"] + start, part, row["doc_tokens"], sequence,
+                            used))
                 start, used = start + part.size, used + part.size
         return pa.Table.from_batches([_batch(out, group.schema.field("id").type, with_ids)])
 

@@ -158,7 +158,8 @@ def _walk(node: Node, out: Lines) -> None:
             number += 1
             out.end_line()
             if lines := _lines(child):
-                out.put([mark + lines[0], *(" " * len(mark) + line if line else "" for line in lines[1:])])
+                indent = " " * len(mark)
+                out.put([mark + lines[0], *(line and indent + line for line in lines[1:])])
         elif child.tag in ("td", "th"):
             _walk(child, out)
             out.add(" ")

@@ -46,7 +46,6 @@ def word_counts(text: bytes) -> np.ndarray:
         if not starts.size:
             continue
         # Powers fall towards a word's end, so equal words have equal sums wherever they stand.
-        back = np.zeros(part.size, dtype=np.int64)
         lengths = ends - starts
         at_word = np.repeat(np.arange(starts.size), lengths)
         letters = np.flatnonzero(inside[1:-1])
@@ -110,7 +109,8 @@ def fit(rows: np.ndarray, labels: np.ndarray, rank: int = 8, passes: int = 30, b
             for p, slope, mean, spread in zip(parameters, slopes, means, spreads):
                 mean += 0.1 * (slope - mean)
                 spread += 0.001 * (slope * slope - spread)
-                p -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.999 ** step)) + 1e-8)
+                size = np.sqrt(spread / (1 - 0.999 ** step)) + 1e-8
+                p -= rate * mean / (1 - 0.9 ** step) / size
     return machine
 
 
@@ -142,10 +142,10 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
-                rows = _feature_rows(part.column("text"), part.column("metadata")).astype(np.float16)
+                rows = _feature_rows(part.column("text"), part.column("metadata"))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), part.column("label"),
-                     pa.array([row.tobytes() for row in rows], pa.binary())],
+                     pa.array([row.tobytes() for row in rows.astype(np.float16)], pa.binary())],
                     names=["id", "label", "features"])
 
     # The drawn labels are few by construction, so sending them to every task is cheap.

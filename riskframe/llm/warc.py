@@ -68,7 +68,7 @@ def _record(row: dict, date: str) -> bytes:
 
 
 def _archive(records: list[bytes], dictionary_bytes: int, sample_bytes: int, level: int) -> bytes:
-    """Compress records one by one with a dictionary trained on records from all over the archive."""
+    """Compress records one by one with a dictionary trained on evenly spaced ones."""
     step = max(1, sum(map(len, records)) // sample_bytes)
     try:
         trained = zstandard.train_dictionary(dictionary_bytes, records[::step]).as_bytes()
