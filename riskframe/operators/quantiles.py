@@ -1,189 +1,58 @@
 """Exact quantiles with bounded memory.
 
 Spark's exact ``percentile`` merges every distinct value of a group in one
-task, which does not scale to very large columns. Here the exact answer is
-found with two passes over the data and a small pick on the driver:
-
-1. ``percentile_approx`` (rank error at most n / accuracy) gives, per column
-   and quantile, a lower and an upper value bracketing the target ranks;
-2. one grouped aggregate counts, per column and quantile, the values below the
-   bracket and reduces the values inside it to distinct (value, count) pairs,
-   so repeated values (many zeros, say) cost one pair;
-3. the target ranks are picked from those few pairs, with linear
-   interpolation between neighbouring order statistics (pandas' default).
-
-Only the bracket contents reach the driver: about 4 n / accuracy distinct
-values per column and quantile. If a bracket should ever miss its rank, that
-column falls back to Spark's exact ``percentile``. Inputs of at most
-``SMALL_INPUT_ROWS`` values (checked with a count) use ``percentile``
-directly, its memory then being bounded by that limit.
+task. Here values are first counted, with a map-side combine, and the distinct
+values are ranked by a distributed running total. The one or two values at each
+wanted rank are then picked and interpolated linearly. No task or driver holds
+more than its share of the distinct values, and inputs of every size take
+the same path.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ACCURACY = 100_000
-# Up to this many values, Spark's exact ``percentile`` (which holds a group's
-# distinct values in one task) is bounded by the limit itself and is cheaper
-# than bracketing; larger inputs use the bracket method.
-SMALL_INPUT_ROWS = 2_000_000
+from riskframe.operators.ranking import running_total
 
 
-def _long(df: DataFrame, cols: list[str]) -> DataFrame:
-    items = ", ".join(f"named_struct('feature', '{c}', 'value', CAST(`{c}` AS DOUBLE))" for c in cols)
-    return (df.select(F.expr(f"explode(array({items})) AS p")).select("p.feature", "p.value")
-            .filter("value IS NOT NULL AND NOT isnan(value)"))
-
-
-def exact_quantiles(df: DataFrame, cols: list[str], qs: list[float],
-                    accuracy: int = ACCURACY,
-                    small_limit: int = SMALL_INPUT_ROWS) -> dict[str, list[float | None]]:
-    """{column: [quantile per q]} with linear interpolation; None for an empty column."""
-    values = _long(df, cols)
-    if values.count() <= small_limit:
-        rows = (values.groupBy("feature")
-                .agg(F.percentile("value", F.array(*[F.lit(float(q)) for q in qs])).alias("p"))
-                .collect())
-        got = {r["feature"]: list(r["p"]) for r in rows}
-        return {c: got.get(c, [None] * len(qs)) for c in cols}
-    eps = 2.0 / accuracy
-    probes = sorted({min(1.0, max(0.0, q + d)) for q in qs for d in (-eps, eps)})
-    approx = {r["feature"]: (r["n"], dict(zip(probes, r["a"])))
-              for r in values.groupBy("feature").agg(
-                  F.count(F.lit(1)).alias("n"),
-                  F.percentile_approx("value", probes, accuracy).alias("a")).collect()}
-    brackets = {}
-    for c, (n, a) in approx.items():
-        for q in qs:
-            lo = a[min(1.0, max(0.0, q - eps))]
-            hi = a[min(1.0, max(0.0, q + eps))]
-            brackets[(c, q)] = (n, lo, hi)
-    if not brackets:
-        return {c: [None] * len(qs) for c in cols}
-    # One row per (column, quantile) bracket, joined on column: a handful of rows.
-    spark = df.sparkSession
-    bracket_df = spark.createDataFrame(
-        [(c, float(q), float(lo), float(hi)) for (c, q), (_, lo, hi) in brackets.items()],
-        "feature string, q double, lo double, hi double")
-    tagged = values.join(F.broadcast(bracket_df), "feature").filter(F.col("value") <= F.col("hi"))
-    # One aggregate: values below the bracket share the null key (their count),
-    # values inside it keep their own key (one row per distinct value).
-    key = F.when(F.col("value") >= F.col("lo"), F.col("value"))
-    counted = (tagged.groupBy("feature", "q", key.alias("v"))
-               .agg(F.count(F.lit(1)).alias("m")).collect())
-    below_of: dict = {}
-    pairs: dict = {}
-    for r in counted:
-        if r["v"] is None:
-            below_of[(r["feature"], r["q"])] = r["m"]
-        else:
-            pairs.setdefault((r["feature"], r["q"]), []).append((r["v"], r["m"]))
+def grouped_exact_quantiles(df: DataFrame, keys: list[str], value: str,
+                            qs: list[float]) -> DataFrame:
+    """``keys..., q, quantile`` for every group with a value that is neither null nor NaN.
 
-    out: dict[str, list[float | None]] = {c: [] for c in cols}
-    fallback = set()
-    for c in cols:
-        if c not in approx:
-            out[c] = [None] * len(qs)
-            continue
-        n = approx[c][0]
-        for q in qs:
-            h = (n - 1) * q
-            ranks = (math.floor(h), math.ceil(h))
-            picked = []
-            start = below_of.get((c, q), 0)
-            cum = start
-            for v, m in sorted(pairs.get((c, q), [])):
-                for r in ranks:
-                    if cum <= r < cum + m and len(picked) < 2:
-                        picked.append((r, v))
-                cum += m
-            got = {r: v for r, v in picked}
-            if not all(r in got for r in ranks):
-                fallback.add(c)
-                out[c].append(None)
-                continue
-            lo_v, hi_v = got[ranks[0]], got[ranks[1]]
-            out[c].append(lo_v + (h - ranks[0]) * (hi_v - lo_v))
-    if fallback:
-        exact = (_long(df, sorted(fallback)).groupBy("feature")
-                 .agg(F.percentile("value", F.array(*[F.lit(q) for q in qs])).alias("p")).collect())
-        for r in exact:
-            out[r["feature"]] = list(r["p"])
-    return out
-
-
-def grouped_exact_quantiles(df: DataFrame, keys: list[str], value: str, qs: list[float],
-                            accuracy: int = ACCURACY,
-                            small_limit: int = SMALL_INPUT_ROWS) -> DataFrame:
-    """Exact per-group quantiles (linear interpolation), fully distributed.
-
-    Returns ``keys..., q, quantile`` for every group with at least one
-    non-null value. Groups are identified by the JSON of their key values, so
-    a null key is a group of its own. Per group the same bracket method as
-    ``exact_quantiles`` applies; the rank search runs as a window over each
-    group's bracket rows (a few per group), and groups whose bracket missed
-    fall back to Spark's exact ``percentile``.
+    A null key is a group of its own.
     """
-    from pyspark.sql import Window
-
-    gid = F.to_json(F.struct(*[F.col(k) for k in keys]))
-    v = (df.select(gid.alias("_g"), *keys, F.col(value).cast("double").alias("_v"))
-         .filter("_v IS NOT NULL AND NOT isnan(_v)"))
-    qarr = F.array(*[F.lit(float(q)) for q in qs])
-    if v.count() <= small_limit:
-        return (v.groupBy("_g").agg(F.first(F.struct(*keys)).alias("_keys"),
-                                     F.percentile("_v", qarr).alias("_p"))
-                .select("_keys", F.posexplode("_p").alias("_i", "quantile"))
-                .select(*[F.col(f"_keys.{k}").alias(k) for k in keys],
-                        F.element_at(qarr, F.col("_i") + 1).alias("q"), "quantile"))
-    eps = 2.0 / accuracy
-    probes = sorted({min(1.0, max(0.0, q + d)) for q in qs for d in (-eps, eps)})
-    pos = {p: i for i, p in enumerate(probes)}
-    approx = v.groupBy("_g").agg(F.first(F.struct(*keys)).alias("_keys"),
-                                 F.count(F.lit(1)).alias("_n"),
-                                 F.percentile_approx("_v", probes, accuracy).alias("_a"))
-    per_q = F.array(*[F.struct(F.lit(float(q)).alias("q"),
-                               F.col("_a")[pos[min(1.0, max(0.0, q - eps))]].alias("lo"),
-                               F.col("_a")[pos[min(1.0, max(0.0, q + eps))]].alias("hi"))
-                      for q in qs])
-    br = (approx.select("_g", "_keys", "_n", F.explode(per_q).alias("b"))
-          .select("_g", "_keys", "b.q", "b.lo", "b.hi",
-                  ((F.col("_n") - 1) * F.col("b.q")).alias("_h"))
-          .withColumn("_r0", F.floor("_h")).withColumn("_r1", F.ceil("_h")))
-    tagged = (v.select("_g", "_v").join(br.select("_g", "q", "lo", "hi"), "_g")
-              .filter(F.col("_v") <= F.col("hi")))
-    counted = tagged.groupBy("_g", "q", F.when(F.col("_v") >= F.col("lo"), F.col("_v")).alias("_k")) \
-        .agg(F.count(F.lit(1)).alias("_m"))
-    below = counted.filter(F.col("_k").isNull()).select("_g", "q", F.col("_m").alias("_below"))
-    band = (counted.filter(F.col("_k").isNotNull()).join(below, ["_g", "q"], "left")
-            .join(br.select("_g", "q", "_h", "_r0", "_r1"), ["_g", "q"]))
-    earlier = Window.partitionBy("_g", "q").orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
-    band = band.withColumn("_start", F.coalesce("_below", F.lit(0))
-                           + F.coalesce(F.sum("_m").over(earlier), F.lit(0)))
-    def hit(r):
-        return (F.col("_start") <= F.col(r)) & (F.col(r) < F.col("_start") + F.col("_m"))
-    picked = band.groupBy("_g", "q", "_h", "_r0").agg(
-        F.max(F.when(hit("_r0"), F.col("_k"))).alias("_v0"),
-        F.max(F.when(hit("_r1"), F.col("_k"))).alias("_v1"))
-    result = br.select("_g", "_keys", "q").join(picked, ["_g", "q"], "left").withColumn(
-        "quantile", F.col("_v0") + (F.col("_h") - F.col("_r0")) * (F.col("_v1") - F.col("_v0")))
-    # The result (one row per group and quantile) feeds both the found rows
-    # and the miss check; writing it once keeps the plan from running twice.
-    from riskframe.sources.sinks import write_version
-    _, result = write_version(df.sparkSession, result.select("_g", "_keys", "q", "quantile"),
-                              "group_quantiles")
-    found = result.filter(F.col("quantile").isNotNull())
-    missed = result.filter(F.col("quantile").isNull()).select("_g").distinct()
-    exact = (v.join(missed, "_g", "left_semi").groupBy("_g")
-             .agg(F.first(F.struct(*keys)).alias("_keys"),
-                  F.percentile("_v", F.array(*[F.lit(float(q)) for q in qs])).alias("_p"))
-             .select("_g", "_keys", F.posexplode("_p").alias("_i", "quantile"))
-             .select("_g", "_keys",
-                     F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("_i") + 1).alias("q"),
-                     "quantile"))
-    out = found.select("_g", "_keys", "q", "quantile").unionByName(exact)
-    return out.select(*[F.col(f"_keys.{k}").alias(k) for k in keys], "q", "quantile")
+    values = df.select(*keys, F.col(value).cast("double").alias("_value"))
+    counts = (values.filter("_value IS NOT NULL AND NOT isnan(_value)")
+              .groupBy(*keys, "_value").agg(F.count("*").alias("_copies")))
+    ranked = running_total(counts, keys, [F.col("_value")], F.col("_copies"), "_before")
+    sizes = ranked.groupBy(*keys).agg(F.sum("_copies").alias("_size"))
+    wanted = sizes.select(
+        *[F.col(k).alias(f"_of_{k}") for k in keys],
+        F.explode(F.array(*[F.struct(F.lit(float(q)).alias("q"),
+                                     ((F.col("_size") - 1) * F.lit(float(q))).alias("rank"))
+                            for q in qs])).alias("_wanted"))
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+
+    def holds(rank):
+        return (F.col("_before") <= rank) & (rank < F.col("_before") + F.col("_copies"))
+
+    rank = F.col("_wanted.rank")
+    found = ranked.join(wanted, same & (holds(F.floor(rank)) | holds(F.ceil(rank))))
+    low = F.max(F.when(holds(F.floor(rank)), F.col("_value")))
+    high = F.max(F.when(holds(F.ceil(rank)), F.col("_value")))
+    part = F.max(rank - F.floor(rank))
+    return (found.groupBy(*keys, F.col("_wanted.q").alias("q"))
+            .agg((low + part * (high - low)).alias("quantile")))
+
+
+def exact_quantiles(df: DataFrame, cols: list[str],
+                    qs: list[float]) -> dict[str, list[float | None]]:
+    """{column: [quantile per q]} with linear interpolation; None for an empty column."""
+    items = ", ".join(f"named_struct('feature', '{c}', 'value', CAST(`{c}` AS DOUBLE))" for c in cols)
+    values = df.select(F.expr(f"explode(array({items})) AS p")).select("p.feature", "p.value")
+    found = {(r["feature"], r["q"]): r["quantile"]
+             for r in grouped_exact_quantiles(values, ["feature"], "value", qs).collect()}
+    return {c: [found.get((c, float(q))) for q in qs] for c in cols}

@@ -14,7 +14,7 @@ def test_matches_numpy_with_ties_and_nulls(spark):
     rows = [(float(x), float(y)) for x, y in zip(a, b)] + [(None, None)] * 7
     df = spark.createDataFrame(rows, "a double, b double")
     qs = [0.25, 0.5, 0.75]
-    got = exact_quantiles(df, ["a", "b"], qs, accuracy=1000, small_limit=0)
+    got = exact_quantiles(df, ["a", "b"], qs)
     for col, arr in (("a", a), ("b", b)):
         want = np.quantile(arr, qs)
         assert np.allclose(got[col], want, rtol=0, atol=1e-12), (col, got[col], want)
@@ -23,8 +23,7 @@ def test_matches_numpy_with_ties_and_nulls(spark):
 def test_small_and_empty_columns(spark):
     df = spark.createDataFrame([(1.0, None), (2.0, None), (3.0, None), (10.0, None)],
                                "x double, y double")
-    got = exact_quantiles(df, ["x", "y"], [0.25, 0.5, 0.75], small_limit=0)
-    assert exact_quantiles(df, ["x", "y"], [0.25, 0.5, 0.75]) == got
+    got = exact_quantiles(df, ["x", "y"], [0.25, 0.5, 0.75])
     assert got["x"] == [1.75, 2.5, 4.75]
     assert got["y"] == [None, None, None]
 
@@ -39,9 +38,7 @@ def test_grouped_quantiles_match_numpy_including_null_group(spark):
     rows.append(("c", None))
     df = spark.createDataFrame(rows, "g string, x double")
     qs = [0.25, 0.5, 0.75]
-    got = {(r.g, r.q): r.quantile for r in grouped_exact_quantiles(df, ["g"], "x", qs, 1000, small_limit=0).collect()}
-    small = {(r.g, r.q): r.quantile for r in grouped_exact_quantiles(df, ["g"], "x", qs).collect()}
-    assert set(small) == set(got) and all(abs(small[k] - got[k]) < 1e-12 for k in got)
+    got = {(r.g, r.q): r.quantile for r in grouped_exact_quantiles(df, ["g"], "x", qs).collect()}
     for g in ["a", "b", None]:
         arr = np.array([x for k, x in rows if k == g and x is not None])
         for q, want in zip(qs, np.quantile(arr, qs)):
