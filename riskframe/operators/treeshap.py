@@ -1,8 +1,7 @@
 """Exact path-dependent tree SHAP for MLlib tree ensembles.
 
-Follows the polynomial-time algorithm of Lundberg, Erion and Lee (2018,
-"Consistent individualized feature attribution for tree ensembles"): node
-training cover stands in for absent features. The contribution a leaf makes
+The values are Shapley values in which a node's training cover stands in for
+absent features (Lundberg, Erion and Lee 2018). The contribution a leaf makes
 depends only on which of its path's features the row "follows" (takes every
 split on that feature towards the leaf), so for every leaf the contributions
 of all 2^p follow-patterns of its p distinct path features are computed once
@@ -69,40 +68,24 @@ def trees_from_node_rows(rows: pd.DataFrame) -> dict[int, Tree]:
     return out
 
 
-# ----------------------------------------------------------- algorithm ----
+def contribution_table(unknown: np.ndarray, value: float) -> np.ndarray:
+    """A leaf's contribution to each of its p path features, for all 2^p follow-patterns.
 
-def _extend(path, zero, one, feat):
-    path = [list(e) for e in path]
-    depth = len(path)
-    path.append([feat, zero, one, 1.0 if depth == 0 else 0.0])
-    for i in range(depth - 1, -1, -1):
-        path[i + 1][3] += one * path[i][3] * (i + 1) / (depth + 1)
-        path[i][3] = zero * path[i][3] * (depth - i) / (depth + 1)
-    return path
-
-
-def _unwound_sum(path, i):
-    depth = len(path) - 1
-    one, zero = path[i][2], path[i][1]
-    next_one = path[depth][3]
-    total = 0.0
-    for j in range(depth - 1, -1, -1):
-        if one != 0:
-            tmp = next_one * (depth + 1) / ((j + 1) * one)
-            total += tmp
-            next_one = path[j][3] - tmp * zero * (depth - j) / (depth + 1)
-        else:
-            total += (path[j][3] / zero) / ((depth - j) / (depth + 1))
-    return total
-
-
-def leaf_contributions(zeros: list[float], ones: list[int], value: float) -> list[float]:
-    """Contribution of one leaf to each of its distinct path features."""
-    path = _extend([], 1.0, 1.0, -1)
-    for k, (z, o) in enumerate(zip(zeros, ones)):
-        path = _extend(path, z, o, k)
-    return [_unwound_sum(path, i + 1) * (path[i + 1][2] - path[i + 1][1]) * value
-            for i in range(len(zeros))]
+    With some features known, the leaf's share of the output is ``value`` times one
+    factor per feature: 1 or 0 (followed or not) when known, its cover share
+    ``unknown`` otherwise. A Shapley value averages the effect of learning a feature
+    over all orders, which equals the integral, over the chance t that each other
+    feature is known already, of the product of their mean factors. That product is a
+    polynomial in t of degree p - 1, so p // 2 + 1 Gauss-Legendre points give it exactly.
+    """
+    p = len(unknown)
+    follows = np.array(list(itertools.product([0.0, 1.0], repeat=p))).reshape(2 ** p, p)
+    points, weights = np.polynomial.legendre.leggauss(p // 2 + 1)
+    known = (points + 1) / 2
+    gain = follows - unknown
+    factors = unknown[None, :, None] + gain[:, :, None] * known
+    others = [np.delete(factors, i, axis=1).prod(axis=1) @ (weights / 2) for i in range(p)]
+    return value * gain * np.array(others).T.reshape(2 ** p, p)
 
 
 @dataclass
@@ -143,10 +126,7 @@ def compile_tree(tree: Tree, weight: float) -> tuple[list[LeafTable], float]:
                 feats.append(f)
                 zeros.append(ratio)
                 conds.append([(t, goes_left)])
-        p = len(feats)
-        table = np.zeros((2 ** p, p))
-        for code, ones in enumerate(itertools.product([0, 1], repeat=p)):
-            table[code] = leaf_contributions(zeros, list(ones), weight * tree.value[leaf])
+        table = contribution_table(np.array(zeros), weight * tree.value[leaf])
         leaves.append(LeafTable(np.array(feats, dtype=int), conds, table))
     return leaves, weight * expected
 
@@ -195,39 +175,3 @@ class EnsembleExplainer:
                 node = np.where(internal, nxt, node)
             out += w * tree.value[node]
         return out
-
-
-def conditional_expectation(tree: Tree, x: np.ndarray, known: set[int], j: int | None = None) -> float:
-    """E[tree(x) | x_known] with cover-weighted averaging over unknown splits."""
-    j = tree.root if j is None else j
-    if tree.left[j] < 0:
-        return tree.value[j]
-    f = tree.feature[j]
-    if f in known:
-        nxt = tree.left[j] if x[f] <= tree.threshold[j] else tree.right[j]
-        return conditional_expectation(tree, x, known, nxt)
-    lc, rc = tree.cover[tree.left[j]], tree.cover[tree.right[j]]
-    return (lc * conditional_expectation(tree, x, known, tree.left[j])
-            + rc * conditional_expectation(tree, x, known, tree.right[j])) / tree.cover[j]
-
-
-def brute_force_shap(trees: list[Tree], weights: list[float], x: np.ndarray,
-                     features: list[int]) -> dict[int, float]:
-    """Shapley values over ``features`` by enumerating every subset (for tests)."""
-    from math import factorial
-
-    def value(known):
-        return sum(w * conditional_expectation(t, x, known) for t, w in zip(trees, weights))
-
-    n = len(features)
-    out = {}
-    for i in features:
-        others = [f for f in features if f != i]
-        total = 0.0
-        for size in range(n):
-            for subset in itertools.combinations(others, size):
-                s = set(subset)
-                weight = factorial(size) * factorial(n - size - 1) / factorial(n)
-                total += weight * (value(s | {i}) - value(s))
-        out[i] = total
-    return out
