@@ -255,7 +255,11 @@ class OneHotModel(_FittedModel):
         return list(self._indicators().values())
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        return df.withColumns(self._indicators())
+        """Add ``OneHot``, the indicators as one array in ``feature_names`` order.
+
+        Categories may differ only in case, which column names can't tell apart.
+        """
+        return df.withColumn("OneHot", F.array(*self.indicator_exprs()).cast("array<int>"))
 
     def transform_long(self, df: DataFrame, key: str) -> DataFrame:
         """One row per input row and feature: (key, feature, value)."""

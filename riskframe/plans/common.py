@@ -12,10 +12,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import panel as panel_ops
-from riskframe.sources.tables import read_table
+from riskframe.sources.tables import file_state, read_table, table_path
 
 
-_PANELS: dict[tuple[str, str], DataFrame] = {}
+_PANELS: dict[tuple, DataFrame] = {}
 
 
 class Tables:
@@ -39,11 +39,14 @@ class Tables:
         About thirty jobs (profiles, fits, preparation) start from the panel,
         and fitted stages read it once to fit and once to apply. It is one row
         per student and semester, far smaller than the facts it aggregates,
-        so it is persisted (memory, spilling to disk) once per session and
-        root; blocks lost with an executor are recomputed from lineage.
+        so it is persisted (memory, spilling to disk) once per session, root and
+        state of its files; blocks lost with an executor are recomputed from lineage.
         ``release_panels`` frees it.
         """
-        key = (self.spark.sparkContext.applicationId, self.root)
+        sources = ("academic_record", "lms_activity", "campus_behaviour", "student",
+                   "risk_prediction")
+        key = (self.spark.sparkContext.applicationId, self.root,
+               tuple(file_state(self.spark, table_path(self.root, name)) for name in sources))
         df = _PANELS.get(key)
         if df is None or df.sparkSession is not self.spark:
             df = panel_ops.student_semester_panel(

@@ -11,6 +11,7 @@ from riskframe.operators import cleaning, features
 from riskframe.operators import panel as panel_ops
 from riskframe.operators.facts import latest_label as latest_label_op
 from riskframe.plans.common import Tables
+from riskframe.sources.sinks import keep_stage, store_path, write_version
 
 
 def scan_source_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -88,7 +89,7 @@ def fit_median_imputer(panel: DataFrame) -> cleaning.MedianImputerModel:
 def impute_median(spark: SparkSession, root: str) -> DataFrame:
     """The fifteen panel measures with nulls replaced by exact column medians."""
     panel = Tables(spark, root).panel
-    model = fit_median_imputer(panel)
+    model = keep_stage(spark, fit_median_imputer(panel), "median")
     return model.transform(panel).select("RecordID", *panel_ops.NUM15)
 
 
@@ -96,14 +97,21 @@ def impute_mode(spark: SparkSession, root: str) -> DataFrame:
     """Gender, standing and status with nulls replaced by the column's mode."""
     panel = Tables(spark, root).panel
     model = cleaning.ModeImputer(inputCols=["Gender", "AcademicStanding", "EnrolmentStatus"]).fit(panel)
+    keep_stage(spark, model, "mode")
     return model.transform(panel).select("RecordID", "Gender", "AcademicStanding", "EnrolmentStatus")
 
 
 def cap_outliers(spark: SparkSession, root: str) -> DataFrame:
-    """Median-imputed OUT6 measures clipped to their interquartile fences."""
+    """Median-imputed OUT6 measures clipped to their interquartile fences.
+
+    The number of values outside the fences is kept as the report ``outliers_capped``.
+    """
     panel = Tables(spark, root).panel
     imputed = fit_median_imputer(panel).transform(panel)
     capper = cleaning.OutlierCapper(inputCols=panel_ops.OUT6).fit(imputed)
+    keep_stage(spark, capper, "fences")
+    write_version(spark, capper.outside_counts(imputed), "outliers_capped",
+                  path=store_path(spark, "reports/outliers_capped"))
     return capper.transform(imputed).select("RecordID", *panel_ops.OUT6)
 
 
@@ -130,7 +138,7 @@ def behaviour_flags(spark: SparkSession, root: str) -> DataFrame:
 def engagement_score(spark: SparkSession, root: str) -> DataFrame:
     """Weighted engagement score scaled by panel-wide maxima."""
     panel = Tables(spark, root).panel
-    model = cleaning.EngagementScore().fit(panel)
+    model = keep_stage(spark, cleaning.EngagementScore().fit(panel), "engagement")
     return model.transform(panel).select("RecordID", "EngagedBehaviourScore")
 
 
@@ -149,6 +157,7 @@ def one_hot_encode(spark: SparkSession, root: str) -> DataFrame:
     """Long one-hot indicators for gender, programme and academic standing."""
     panel = Tables(spark, root).panel
     model = cleaning.OneHotEncoder(inputCols=["Gender", "Programme", "AcademicStanding"]).fit(panel)
+    keep_stage(spark, model, "one-hot")
     return model.transform_long(panel, "RecordID")
 
 
@@ -168,6 +177,7 @@ def minmax_scale(spark: SparkSession, root: str) -> DataFrame:
     """The eighteen continuous features min-max scaled, one row per feature."""
     derived = with_derived(Tables(spark, root).panel)
     model = cleaning.MinMaxScaler(inputCols=panel_ops.CONT18).fit(derived)
+    keep_stage(spark, model, "min-max")
     pairs = [F.struct(F.lit(c).alias("feature"), model.scaled_expr(c).alias("scaled"))
              for c in panel_ops.CONT18]
     return (derived.select("RecordID", F.explode(F.array(*pairs)).alias("p"))

@@ -11,8 +11,8 @@ aggregated once however many stages are fitted.
 from __future__ import annotations
 
 import datetime as dt
-import json
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from riskframe.operators.panel import CAT3, CONT18, NUM15, OUT6
 from riskframe.plans.common import Tables
 from riskframe.plans.panel_jobs import with_derived
 from riskframe.plans import profile_jobs
-from riskframe.sources.sinks import store_path, write_version
+from riskframe.sources.sinks import keep_stage, store_path, write_version
 
 BASE_FEATURES = CONT18 + ["GPATier", "AcademicDeclineFlag", "SocialWithdrawalFlag",
                           "DigitalDisengagementFlag", "YearOfStudy", "IsActiveStudent"]
@@ -38,11 +38,17 @@ class Preparation:
     clean: DataFrame
     matrix: DataFrame
     feature_names: list[str]
-    train_balanced: DataFrame
+    seed: int
     stages: dict = field(default_factory=dict)
     outliers: DataFrame | None = None
     impossible_gpa_rows: DataFrame | None = None
 
+    @cached_property
+    def train_balanced(self) -> DataFrame:
+        """The training rows with the smaller class grown; made when first asked for."""
+        train = self.matrix.filter(F.col("split") == "train")
+        return sampling.smote(train, "RiskBinary", "RecordID", seed=self.seed)
+
 
 def _written_panel(spark: SparkSession, root: str) -> DataFrame:
     """The session's persisted panel (see ``Tables.panel``)."""
@@ -78,11 +84,11 @@ def prepare(spark: SparkSession, root: str, seed: int = 42) -> Preparation:
                      *[e.cast("double") for e in onehot.indicator_exprs()])
     matrix = clean.select(*KEYS, vector.alias("features"), "RiskBinary", "RiskLabel")
     matrix = sampling.stratified_split(matrix, "RiskBinary", "RecordID", seed)
-    train = matrix.filter(F.col("split") == "train")
-    balanced = sampling.smote(train, "RiskBinary", "RecordID", seed=seed)
     stages = {"median": median, "mode": mode, "capper": capper, "engagement": engagement,
               "onehot": onehot, "scaler": scaler}
-    return Preparation(raw, clean, matrix, names, balanced, stages, outliers, impossible)
+    for name, stage in stages.items():
+        keep_stage(spark, stage, f"preparation/{name}")
+    return Preparation(raw, clean, matrix, names, seed, stages, outliers, impossible)
 
 
 def training_sets(prep: Preparation) -> DataFrame:
@@ -273,7 +279,14 @@ def validate_splits(spark: SparkSession, root: str) -> DataFrame:
     result = checks[0]
     for c in checks[1:]:
         result = result.unionByName(c)
-    return result
+    # A set without rows has no row above; its checks fail instead of going missing.
+    names = [f"{check}_{s}" for check in ("no_nulls", "binary_labels")
+             for s in ("train", "validation", "test")]
+    names += ["train_continuous_within_0_1", "positive_share_validation", "positive_share_test",
+              "equal_widths", "smote_grew_train", *(f"output_{name}" for name in outputs)]
+    expected = spark.createDataFrame([(name,) for name in names], "check string")
+    return expected.join(result, "check", "left").select(
+        "check", F.coalesce("passed", F.lit(False)).alias("passed"))
 
 
 def feature_snapshot_store(spark: SparkSession, root: str,
@@ -306,8 +319,3 @@ def feature_snapshot_store(spark: SparkSession, root: str,
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("SnapshotDate").parquet(path))
     return spark.read.parquet(path)
-
-
-def fitted_values(prep: Preparation) -> str:
-    """The fitted values of every stage as one JSON document."""
-    return json.dumps({k: json.loads(v.getOrDefault(v.fitted)) for k, v in prep.stages.items()})

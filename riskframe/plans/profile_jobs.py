@@ -78,9 +78,14 @@ def feature_histograms(spark: SparkSession, root: str, bins: int = 30) -> DataFr
     values = _long(Tables(spark, root).panel, HIST_FEATURES)
     stats = values.groupBy("feature").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
-    binned = (values.join(stats, "feature")
+    # Rounding in the division may put a value on an edge into the bin beside it.
+    near = F.least(F.lit(bins), F.floor((F.col("value") - F.col("lo")) / width).cast("int") + 1)
+    below = F.col("value") < F.col("lo") + (F.col("near") - 1) * width
+    above = (F.col("value") >= F.col("lo") + F.col("near") * width) & (F.col("near") < bins)
+    binned = (values.join(F.broadcast(stats), "feature")
+              .withColumn("near", F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(near))
               .withColumn("bin", F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
-                  F.least(F.lit(bins), F.floor((F.col("value") - F.col("lo")) / width).cast("int") + 1)))
+                  F.col("near") - below.cast("int") + above.cast("int")))
               .groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("count")))
     grid = stats.select(
         "feature", "lo", "hi",
@@ -180,7 +185,7 @@ def box_stats_by_label(spark: SparkSession, root: str) -> DataFrame:
     q = qt.groupBy(*keys).agg(*[F.max(F.when(F.col("q") == p, F.col("quantile"))).alias(name)
                                 for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))])
     iqr = F.col("q3") - F.col("q1")
-    joined = values.join(q, keys)
+    joined = values.join(F.broadcast(q), keys)
     whiskers = joined.groupBy(*keys, "q1", "median", "q3").agg(
         F.min(F.when(F.col("value") >= F.col("q1") - 1.5 * iqr, F.col("value"))).alias("lower_whisker"),
         F.max(F.when(F.col("value") <= F.col("q3") + 1.5 * iqr, F.col("value"))).alias("upper_whisker"))
@@ -208,8 +213,8 @@ def summary_statistics(spark: SparkSession, root: str) -> DataFrame:
     quartiles = exact_quantiles(df, names, [0.25, 0.5, 0.75])
     lookup = F.create_map(*[x for n in names if quartiles[n][0] is not None
                             for x in (F.lit(n), F.array(*[F.lit(float(v)) for v in quartiles[n]]))])
-    stats = (_long(df, names).groupBy("feature")
-             .agg(F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
+    stats = (df.select(unpivot_expr(names)).select("p.feature", "p.value").groupBy("feature")
+             .agg(F.count("value").alias("count"), F.avg("value").alias("mean"),
                   F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
                   F.max("value").alias("max"))
              .withColumn("q", F.try_element_at(lookup, F.col("feature"))))

@@ -47,7 +47,8 @@ WITH {PANEL_CTE.strip()}, {LONG_HIST_CTE.strip()},
 st AS (SELECT feature, min(value) AS lo, max(value) AS hi FROM longv GROUP BY feature),
 b AS (
   SELECT v.feature, CASE WHEN hi = lo THEN 1
-                         ELSE least(30, CAST(floor((value - lo) / ((hi - lo) / 30.0)) AS INTEGER) + 1) END AS bin,
+                         ELSE (SELECT max(i) FROM range(1, 31) e(i)
+                               WHERE i = 1 OR value >= lo + (i - 1) * ((hi - lo) / 30.0)) END AS bin,
          count(*) AS count
   FROM longv v JOIN st USING (feature) GROUP BY 1, 2
 ),

@@ -8,9 +8,12 @@ does not become one oversized task.
 from __future__ import annotations
 
 import datetime as dt
+import json
+import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskframe.functions.columns import month_start, semester_end, semester_of
 from riskframe.operators import scoring
@@ -148,9 +151,13 @@ def shap_summary_json(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
                       F.transform("items", lambda e: F.struct(
                           e["feature"].alias("feature"),
                           e["shap_value"].alias("shap_value"))).alias("top_features")))
+    # The parser ignores what follows a complete document. Read as a member of a larger
+    # document, a text with anything after its end hides the mark behind it.
+    whole = F.from_json(F.concat(F.lit('{"summary":'), "SHAPSummary", F.lit(',"end":1}')),
+                        f"struct<summary:{SUMMARY_SCHEMA},end:int>")
     stored = t.risk_prediction.select(
         "PredictionID",
-        F.from_json("SHAPSummary", SUMMARY_SCHEMA)["top_features"].alias("stored_top_features"))
+        F.when(whole["end"] == 1, whole["summary"]["top_features"]).alias("stored_top_features"))
     return packed.join(stored, "PredictionID", "left")
 
 
@@ -169,12 +176,33 @@ def global_importance(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("top5", F.col("rank") <= 5))
 
 
+@F.udf(T.MapType(T.StringType(), T.StringType()))
+def json_members(text):
+    """Members of a JSON object with each value as written, strings without their quotes.
+
+    Null for anything else. Spark's parser would write numbers anew.
+    """
+    decoder = json.JSONDecoder()
+    try:
+        if not isinstance(json.loads(text or ""), dict):
+            return None
+    except ValueError:
+        return None
+    members, at = {}, text.index("{") + 1
+    while (name := re.compile(r'[\s,]*(?=")').match(text, at)):
+        key, at = decoder.raw_decode(text, name.end())
+        start = re.compile(r"\s*:\s*").match(text, at).end()
+        value, at = decoder.raw_decode(text, start)
+        members[key] = value if value is None or isinstance(value, str) else text[start:at]
+    return members
+
+
 def active_model_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Predictions of the active model version with its metrics and parameters."""
     t = Tables(spark, root)
     active = t.model_registry.filter(F.col("IsActive") == 1).select(
         "ModelVersion", "Algorithm", "AUC_ROC",
-        F.from_json("HyperParameters", "map<string,string>").alias("hyperparameters"))
+        json_members("HyperParameters").alias("hyperparameters"))
     return (t.risk_prediction.join(active, "ModelVersion", "inner")
             .select("PredictionID", "StudentID", "ModelVersion", "RiskScore", "RiskLabel",
                     "Algorithm", "AUC_ROC", "hyperparameters"))
@@ -419,9 +447,10 @@ def intervention_effect(spark: SparkSession, root: str) -> DataFrame:
                     F.col("LogID").alias("eid"), F.lit(None).cast(
                         "struct<PredictionID:bigint,RiskScore:decimal(5,4),PredictionDate:timestamp_ntz>")
                     .alias("pred")))
-    ahead = Window.partitionBy("StudentID").orderBy("t", "kind", "eid").rowsBetween(
-        1, Window.unboundedFollowing)
-    nxt = (timeline.withColumn("next_pred", F.first("pred", ignorenulls=True).over(ahead))
+    # Read backwards in time, the next prediction is the last one seen: a running frame.
+    ahead = Window.partitionBy("StudentID").orderBy(F.desc("t"), F.desc("kind"), F.desc("eid")
+                                                    ).rowsBetween(Window.unboundedPreceding, -1)
+    nxt = (timeline.withColumn("next_pred", F.last("pred", ignorenulls=True).over(ahead))
            .filter(F.col("kind") == 1)
            .select(F.col("eid").alias("LogID"), "next_pred"))
     # Predictions sort before an intervention logged at the same instant, so

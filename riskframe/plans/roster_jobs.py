@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 from riskframe.operators import roster as ro
 from riskframe.plans.common import Tables
 from riskframe.sources.sinks import append_new, write_version
-from riskframe.sources.tables import conform, table_path
+from riskframe.sources.tables import conform, file_state, table_path
 
 
 def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The snapshot with its declared schema; a missing path gives no rows."""
     path = table_path(root, "student_snapshot")
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    if file_state(spark, path) is None:
         from riskframe.sources.schemas import struct_type
         return spark.createDataFrame([], struct_type("student_snapshot"))
     return conform(spark.read.parquet(path), "student_snapshot")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import snapshot as sn
 from riskframe.plans.roster_jobs import read_snapshot
+from riskframe.sources.tables import file_state, table_path
 
 
 def snapshot_gpa_features(spark: SparkSession, root: str) -> DataFrame:
@@ -52,7 +53,9 @@ def filter_by_programme(spark: SparkSession, root: str, q: str = "science") -> D
 
 def validate_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Row and column counts, nulls per column and validity of the snapshot."""
-    return sn.validate_dataset(read_snapshot(spark, root))
+    path = table_path(root, "student_snapshot")
+    exists = file_state(spark, path) is not None
+    return sn.validate_dataset(spark.read.parquet(path) if exists else read_snapshot(spark, root))
 
 
 def validate_records(spark: SparkSession, root: str) -> DataFrame:

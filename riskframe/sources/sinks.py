@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.session import new_output_dir
+from riskframe.session import new_output_dir, work_dir
+from riskframe.sources.tables import CSV_OPTIONS, file_state
+
+WRITE_CSV = {**CSV_OPTIONS, "emptyValue": '""'}
 
 
 def write_version(spark: SparkSession, df: DataFrame, name: str,
@@ -21,24 +24,32 @@ def write_version(spark: SparkSession, df: DataFrame, name: str,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.option("header", True).options(**WRITE_CSV)
     writer.save(target)
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True).schema(df.schema)
+        reader = reader.option("header", True).options(**CSV_OPTIONS).schema(df.schema)
     return target, reader.load(target)
 
 
 def store_path(spark: SparkSession, name: str) -> str:
     """Stable location of a long-lived store (for example the audit log)."""
-    from riskframe.session import work_dir
     return f"{work_dir(spark)}/riskframe-store/{name}"
 
 
+def keep_stage(spark: SparkSession, model, name: str):
+    """Save a fitted stage under ``name``, where any later session finds it; return it."""
+    model.write().overwrite().save(store_path(spark, f"fitted/{name}"))
+    return model
+
+
+def kept_stage(spark: SparkSession, model_class: type, name: str):
+    """The stage of this class that was kept last under ``name``."""
+    return model_class.load(store_path(spark, f"fitted/{name}"))
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path) and fs.exists(jvm_path.suffix("/_SUCCESS"))
+    return file_state(spark, f"{path}/_SUCCESS") is not None
 
 
 def append_new(spark: SparkSession, df: DataFrame, store: str, key: list[str]) -> DataFrame:

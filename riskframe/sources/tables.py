@@ -9,8 +9,6 @@ schema.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +19,29 @@ class MissingColumnsError(ValueError):
     """A table or file lacks columns its declared schema requires."""
 
 
+# White space is kept. A missing value is written as \N and read from that or from nothing
+# between two commas; an empty text has quotes.
+CSV_OPTIONS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+               "emptyValue": "", "nullValue": "\\N", "escape": '"', "multiLine": True}
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def file_state(spark: SparkSession, path: str) -> tuple | None:
+    """Name, size and time of every file at ``path``, which change when its data do.
+
+    None where nothing exists. Asks the file system that Spark reads from.
+    """
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(place):
+        return None
+    return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime())
+                        for f in files.listStatus(place)))
+
+
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Cast a raw frame to the declared schema of ``name``; fail on a gap."""
     declared = schemas.ALL_COLUMNS[name]
@@ -38,17 +55,18 @@ def conform(df: DataFrame, name: str) -> DataFrame:
                            for col, dtype, _ in declared])
 
 
-_RELATIONS: dict[tuple[str, str], DataFrame] = {}
+_RELATIONS: dict[tuple, DataFrame] = {}
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema.
 
-    The conformed relation is kept per application and path, so jobs that
-    run in the same session share one file listing and schema check instead
-    of repeating them for every job.
+    The conformed relation is kept per application and state of the files, so
+    jobs that run in the same session share one schema check instead of
+    repeating it for every job, and replaced files are read afresh.
     """
-    key = (spark.sparkContext.applicationId, table_path(root, name))
+    path = table_path(root, name)
+    key = (spark.sparkContext.applicationId, path, file_state(spark, path))
     df = _RELATIONS.get(key)
     if df is None or df.sparkSession is not spark:
         df = conform(spark.read.parquet(table_path(root, name)), name)
@@ -72,12 +90,10 @@ def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
     a scheduled run with nothing to ingest is a no-op.
     """
     schema = schemas.struct_type("student_snapshot")
-    local = path.replace("file://", "")
-    if "://" not in path or path.startswith("file://"):
-        if not os.path.exists(local):
-            return spark.createDataFrame([], schema)
+    if file_state(spark, path) is None:
+        return spark.createDataFrame([], schema)
     return (spark.read.schema(schema).option("header", True)
-            .option("enforceSchema", False).csv(path))
+            .option("enforceSchema", False).options(**CSV_OPTIONS).csv(path))
 
 
 def require_columns(df: DataFrame, required: list[str], what: str = "input") -> None:
