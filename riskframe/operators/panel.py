@@ -91,8 +91,9 @@ def campus_by_semester(campus: DataFrame) -> DataFrame:
 
 
 def student_semester_panel(academic: DataFrame, lms: DataFrame, campus: DataFrame,
-                           student: DataFrame, predictions: DataFrame) -> DataFrame:
-    """The labelled student-by-semester panel.
+                           student: DataFrame, predictions: DataFrame,
+                           labelled: bool = True) -> DataFrame:
+    """The student-by-semester panel of the students with a label, or of all others.
 
     Aggregation happens before the joins, so each join sees one row per
     (StudentID, Semester) or per StudentID. Join strategy is left to the
@@ -106,6 +107,11 @@ def student_semester_panel(academic: DataFrame, lms: DataFrame, campus: DataFram
     panel = (base
              .join(lms_by_semester(lms), ["StudentID", "Semester"], "left")
              .join(campus_by_semester(campus), ["StudentID", "Semester"], "left")
-             .join(attrs, "StudentID", "left")
-             .join(labels.filter(F.col("RiskLabel").isNotNull()), "StudentID", "inner"))
+             .join(attrs, "StudentID", "left"))
+    labels = labels.filter(F.col("RiskLabel").isNotNull())
+    if labelled:
+        panel = panel.join(labels, "StudentID", "inner")
+    else:
+        panel = (panel.join(labels, "StudentID", "left_anti")
+                 .withColumn("RiskLabel", F.lit(None).cast("string")))
     return panel.select(*PANEL_COLUMNS)

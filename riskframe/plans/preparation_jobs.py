@@ -14,16 +14,17 @@ import datetime as dt
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import semester_end
 from riskframe.operators import cleaning, features, sampling
-from riskframe.operators.panel import CAT3, CONT18, NUM15, OUT6
+from riskframe.operators.panel import CAT3, CONT18, NUM15, OUT6, student_semester_panel
 from riskframe.plans.common import Tables
 from riskframe.plans.panel_jobs import with_derived
 from riskframe.plans import profile_jobs
-from riskframe.sources.sinks import keep_stage, store_path, write_version
+from riskframe.sources.sinks import keep_stage, kept_stage, store_path, write_version
+from riskframe.sources.tables import file_state
 
 BASE_FEATURES = CONT18 + ["GPATier", "AcademicDeclineFlag", "SocialWithdrawalFlag",
                           "DigitalDisengagementFlag", "YearOfStudy", "IsActiveStudent"]
@@ -77,12 +78,8 @@ def prepare(spark: SparkSession, root: str, seed: int = 42) -> Preparation:
     scaler = cleaning.MinMaxScaler(inputCols=CONT18).fit(df)
     clean = scaler.transform(df)
 
-    # Category values may differ only in case, which Spark column names
-    # cannot tell apart, so indicators go straight into the vector.
     names = BASE_FEATURES + onehot.feature_names()
-    vector = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in BASE_FEATURES],
-                     *[e.cast("double") for e in onehot.indicator_exprs()])
-    matrix = clean.select(*KEYS, vector.alias("features"), "RiskBinary", "RiskLabel")
+    matrix = clean.select(*KEYS, feature_vector(onehot).alias("features"), "RiskBinary", "RiskLabel")
     matrix = sampling.stratified_split(matrix, "RiskBinary", "RecordID", seed)
     stages = {"median": median, "mode": mode, "capper": capper, "engagement": engagement,
               "onehot": onehot, "scaler": scaler}
@@ -91,6 +88,56 @@ def prepare(spark: SparkSession, root: str, seed: int = 42) -> Preparation:
     return Preparation(raw, clean, matrix, names, seed, stages, outliers, impossible)
 
 
+def feature_vector(onehot: cleaning.OneHotModel) -> Column:
+    """The base features, missing ones as 0, then the indicators of the fitted categories.
+
+    Category values may differ only in case, which Spark column names cannot tell
+    apart, so indicators go straight into the vector.
+    """
+    return F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in BASE_FEATURES],
+                   *[e.cast("double") for e in onehot.indicator_exprs()])
+
+
+STAGE_CLASSES = {"median": cleaning.MedianImputerModel, "mode": cleaning.ModeImputerModel,
+                 "capper": cleaning.OutlierCapperModel,
+                 "engagement": cleaning.EngagementScoreModel, "onehot": cleaning.OneHotModel,
+                 "scaler": cleaning.MinMaxModel}
+
+
+def apply_preparation(spark: SparkSession, panel: DataFrame) -> DataFrame:
+    """Model-ready features of new panel rows, by the preparation that was kept last.
+
+    Nothing is fitted, so a row's features depend on that row alone. Rows must have a GPA
+    within 0-4. Fails when no preparation has been kept.
+    """
+    if file_state(spark, store_path(spark, "fitted/preparation/scaler")) is None:
+        raise LookupError("no fitted preparation has been kept; run a preparation job first")
+    kept = {name: kept_stage(spark, kind, f"preparation/{name}")
+            for name, kind in STAGE_CLASSES.items()}
+    df = kept["capper"].transform(kept["mode"].transform(kept["median"].transform(panel)))
+    df = features.activity_ratios(kept["engagement"].transform(cleaning.enforce_types(df)))
+    df = features.encode_status_and_target(features.gpa_tier(features.behaviour_flags(df)))
+    return kept["scaler"].transform(df).select(*KEYS, feature_vector(kept["onehot"]).alias("features"))
+
+
+def prepare_unlabelled_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Features of the student-semesters without a reviewed label, so that they can be scored.
+
+    The preparation is fitted on the labelled rows and kept; another session then
+    loads it. The number of rows set aside for an impossible GPA is kept as the report
+    ``unlabelled_rows_set_aside``.
+    """
+    prepare(spark, root)
+    other = spark.newSession()
+    t = Tables(other, root)
+    panel = student_semester_panel(t.academic_record, t.lms_activity, t.campus_behaviour, t.student,
+                                   t.risk_prediction, labelled=False)
+    possible = F.coalesce(F.col("GPA").between(0, 4), F.lit(False))
+    write_version(other, panel.agg(F.count_if(~possible).alias("rows")), "set-aside",
+                  path=store_path(other, "reports/unlabelled_rows_set_aside"))
+    return apply_preparation(other, panel.filter(possible))
+
+
 def training_sets(prep: Preparation) -> DataFrame:
     """Train (oversampled), validation and test rows in one frame with ``split``."""
     train = prep.train_balanced.select(

@@ -66,14 +66,16 @@ def student_risk_profile(spark: SparkSession, root: str) -> DataFrame:
         "StudentID", "PredictionDate")
     acad = _latest_academic(t.academic_record.select(
         "RecordID", "StudentID", "Semester", "GPA", "GPAChange", "AcademicStanding"))
-    campus = last_per_key(
+    # The latest day first, then the smallest id among the few rows of that day: both are
+    # hash aggregates, so the largest tables are never sorted.
+    campus = first_per_key(latest_with_ties(
         t.campus_behaviour.select("BehaviourID", "StudentID", "RecordDate", "AttendanceRate",
-                                  "LateNightWiFiSessions"),
-        ["StudentID"], [F.col("RecordDate"), -F.col("BehaviourID")])
-    lms = last_per_key(
+                                  "LateNightWiFiSessions"), "StudentID", "RecordDate"),
+        ["StudentID"], "BehaviourID")
+    lms = first_per_key(latest_with_ties(
         t.lms_activity.select("ActivityID", "StudentID", "WeekOf", "LoginFrequency",
-                              "AssignmentsMissed"),
-        ["StudentID"], [F.col("WeekOf"), -F.col("ActivityID")])
+                              "AssignmentsMissed"), "StudentID", "WeekOf"),
+        ["StudentID"], "ActivityID")
     out = (t.student.select("StudentID", "FullName", "Programme", "YearOfStudy", "Gender")
            .join(preds, "StudentID", "left")
            .join(acad, "StudentID", "left")

@@ -67,3 +67,18 @@ def test_insert_rerun_appends_nothing(spark, data_root):
     assert once.groupBy("StudentID", "WeekOf").count().filter("count > 1").count() <= \
         lms.filter(F.col("RecordedAt") < F.lit(cutoff).cast("timestamp_ntz")).distinct() \
         .groupBy("StudentID", "WeekOf").count().filter("count > 1").count()
+
+
+def test_kept_preparation_gives_labelled_rows_their_features(spark, data_root):
+    from riskframe.plans import preparation_jobs as pj
+    root = f"{data_root}/sf0.001"
+    unlabelled = pj.prepare_unlabelled_rows(spark, root)
+    prep = pj.prepare(spark, root)
+    rows = prep.raw_panel.filter("GPA BETWEEN 0 AND 4")
+    want = {r.RecordID: r.features for r in prep.matrix.collect()}
+    # A part of the rows gets the same features as all of them.
+    got = pj.apply_preparation(spark, rows.filter("RecordID % 3 = 0")).collect()
+    assert got and all(r.features == want[r.RecordID] for r in got)
+    found = unlabelled.collect()
+    assert found and not want.keys() & {r.RecordID for r in found}
+    assert {len(r.features) for r in found} == {len(prep.feature_names)}
