@@ -62,7 +62,7 @@ def test_one_hot_unseen_and_null_give_zeros(spark):
     assert model.feature_names() == ["g_a", "g_b"]
     new = spark.createDataFrame([("z",), (None,), ("a",)], "g string")
     rows = model.transform(new).collect()
-    assert [(r.g_a, r.g_b) for r in rows] == [(0, 0), (0, 0), (1, 0)]
+    assert [r.OneHot for r in rows] == [[0, 0], [0, 0], [1, 0]]
 
 
 def test_enforce_types_rounds_and_fails_with_count(spark):
