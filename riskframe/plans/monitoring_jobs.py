@@ -11,6 +11,7 @@ from riskframe.functions.columns import semester_of
 from riskframe.operators import panel as panel_ops
 from riskframe.operators.ranking import running_total
 from riskframe.plans.common import Tables
+from riskframe.sources.sinks import write_version
 
 WINDOW_DAYS = 28
 LEAST_SHARE = 0.0001
@@ -142,6 +143,8 @@ def feature_drift(spark: SparkSession, root: str) -> DataFrame:
                      .select("Semester", "p.*").filter("value IS NOT NULL"))
     values = parts[0].union(parts[1]).groupBy("Semester", "measure", "value").agg(
         F.count("*").alias("copies"))
+    # Read three times below; written once, the facts are aggregated once.
+    _, values = write_version(spark, values, "semester-values")
 
     active = (t.model_registry.filter("IsActive = 1")
               .agg(F.max_by("TrainedOn", "ModelID").alias("trained"))
