@@ -107,11 +107,11 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Of rows that repeat id and text, the first by their other columns stays.
     """
     kept = duplicate_groups(docs, id_col, text_col, block_bytes).filter("kept")
-    kept = kept.select(F.col("id").alias("_keep_id"), F.col("text_sha256").alias("_keep_text"))
-    rows = docs.withColumn("_text_sha256", text_digest(text_col))
-    rows = rows.join(kept, null_safe(rows, kept, {id_col: "_keep_id",
-                                                  "_text_sha256": "_keep_text"}), "left_semi")
-    others = [F.col(c) for c in docs.columns if c != text_col]
-    first = Window.partitionBy(id_col, "_text_sha256").orderBy(F.to_json(F.struct(*others)))
-    return (rows.withColumn("_copy", F.row_number().over(first)).filter("_copy = 1")
-            .select(*docs.columns))
+    # The row travels as one column, so that its own column names can't clash with ours.
+    others = F.struct(*[F.col(c) for c in docs.columns if c != text_col])
+    rows = docs.select(F.struct("*").alias("row"), F.to_json(others).alias("others"),
+                       F.col(id_col).alias("of"), text_digest(text_col).alias("digest"))
+    rows = rows.join(kept, null_safe(rows, kept, {"of": "id", "digest": "text_sha256"}),
+                     "left_semi")
+    first = Window.partitionBy("of", "digest").orderBy("others")
+    return rows.withColumn("copy", F.row_number().over(first)).filter("copy = 1").select("row.*")

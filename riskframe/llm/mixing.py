@@ -147,13 +147,14 @@ def in_training_order(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id")
     was taken of the id on the whole.
     """
     plan = mixed.groupBy("id").agg(
-        *[F.min(c).alias(f"_{c}") for c in ("copies", "before", "source_size", "target",
-                                            "start_weight", "end_weight")])
-    plan = plan.withColumnRenamed("id", "_id")
-    share = F.least(F.lit(1.0), (F.col("_turn") * F.col("_source_size") + F.col("_before"))
-                    / F.greatest("_target", F.lit(1.0)))
-    return (docs.join(plan, docs[id_col].eqNullSafe(plan["_id"])).filter("_copies > 0")
-            .withColumn("_turn", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
-            .withColumn("_due", due(share, F.col("_start_weight"), F.col("_end_weight")))
-            .repartitionByRange("_due", F.xxhash64(F.col(id_col)))
-            .sortWithinPartitions("_due", id_col).select(*[docs[c] for c in docs.columns]))
+        *[F.min(c).alias(c) for c in ("copies", "before", "source_size", "target",
+                                      "start_weight", "end_weight")])
+    # The row travels as one column, so that its own column names can't clash with ours.
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("of"))
+    share = F.least(F.lit(1.0), (F.col("turn") * F.col("source_size") + F.col("before"))
+                    / F.greatest("target", F.lit(1.0)))
+    return (rows.join(plan, rows["of"].eqNullSafe(plan["id"])).filter("copies > 0")
+            .withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+            .withColumn("due", due(share, F.col("start_weight"), F.col("end_weight")))
+            .repartitionByRange("due", F.xxhash64("of")).sortWithinPartitions("due", "of")
+            .select("row.*"))
