@@ -79,9 +79,10 @@ def extract_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of each document the mix takes to bring its source near its target."""
-    return mixing.mix(read(spark, root, "documents")).select(
-        F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "source", "copies")
+    """How often the mix takes each document to bring its source near its target, and when."""
+    return mixing.with_positions(mixing.mix(read(spark, root, "documents"))).select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "source", "copies",
+        "positions")
 
 
 def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -139,22 +139,57 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
                     "start_weight", "end_weight"))
 
 
+def each_copy(mixed: DataFrame) -> DataFrame:
+    """One row per copy that ``mixed`` takes, with its ``turn`` and the moment it is ``due``.
+
+    The moment is where the copy stands in all that its source supplies, carried through
+    the inverse of the source's cumulative demand.
+    """
+    share = F.least(F.lit(1.0), (F.col("turn") * F.col("source_size") + F.col("before"))
+                    / F.greatest("target", F.lit(1.0)))
+    return (mixed.filter("copies > 0")
+            .withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+            .withColumn("due", due(share, F.col("start_weight"), F.col("end_weight"))))
+
+
+def with_positions(mixed: DataFrame) -> DataFrame:
+    """Add ``positions``: where the copies of each row stand in the training order, from 0.
+
+    All copies are sorted by the moment they are due, in ranges. A copy's position is its
+    place in its range and the number of copies in the ranges before. Rows that are not
+    taken have no positions.
+    """
+    mixed = saved(mixed.withColumn("row", F.monotonically_increasing_id()), "mixed")
+    order = ["due", "id", "source", "size", "before", "turn", "row"]
+    ordered = (each_copy(mixed).select(*order).repartitionByRange(*order)
+               .sortWithinPartitions(*order))
+    # The upper bits of these numbers are the range, the lower 33 the place in it.
+    ordered = saved(ordered.select("row", F.monotonically_increasing_id().alias("at")),
+                    "training-order")
+    ordered = ordered.select("row", F.shiftright("at", 33).alias("range"),
+                             F.col("at").bitwiseAND((1 << 33) - 1).alias("place"))
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = saved(ordered.groupBy("range").agg(F.count("*").alias("copies")).select(
+        "range", F.coalesce(F.sum("copies").over(earlier), F.lit(0)).alias("start")),
+        "range-starts")
+    positions = (ordered.join(starts, "range").groupBy("row")
+                 .agg(F.sort_array(F.collect_list(F.col("start") + F.col("place")))
+                      .alias("positions")))
+    none = F.array().cast("array<bigint>")
+    return (mixed.join(positions, "row", "left").drop("row")
+            .withColumn("positions", F.coalesce("positions", none)))
+
+
 def in_training_order(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """``docs`` with every copy that ``mixed`` takes, sorted by the moment it is due.
 
-    The moment is where the copy stands in all that its source supplies, carried through
-    the inverse of the source's cumulative demand. Rows that repeat an id share what
-    was taken of the id on the whole.
+    Rows that repeat an id share what was taken of the id on the whole.
     """
     plan = mixed.groupBy("id").agg(
         *[F.min(c).alias(c) for c in ("copies", "before", "source_size", "target",
                                       "start_weight", "end_weight")])
     # The row travels as one column, so that its own column names can't clash with ours.
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("of"))
-    share = F.least(F.lit(1.0), (F.col("turn") * F.col("source_size") + F.col("before"))
-                    / F.greatest("target", F.lit(1.0)))
-    return (rows.join(plan, rows["of"].eqNullSafe(plan["id"])).filter("copies > 0")
-            .withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-            .withColumn("due", due(share, F.col("start_weight"), F.col("end_weight")))
+    return (each_copy(rows.join(plan, rows["of"].eqNullSafe(plan["id"])))
             .repartitionByRange("due", F.xxhash64("of")).sortWithinPartitions("due", "of")
             .select("row.*"))

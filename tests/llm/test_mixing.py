@@ -4,6 +4,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from riskframe.llm.jobs import mix_sources
 from riskframe.llm.mixing import due, in_training_order, mix
 
 SCHEMA = "doc_id long, text string, source string, size int, target string"
@@ -78,6 +79,30 @@ def test_training_order_holds_every_copy(spark, rows):
     assert mean["Z"] < mean["b"]
 
 
+def test_every_copy_has_its_position_in_training(spark, rows, tmp_path):
+    rows = rows + [(None, "", "a", 1, "x")] * 3 + [(5, "w w", "a", 1, "x")]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    found = mix_sources(spark, str(tmp_path)).collect()
+    assert len(found) == len(rows) and any(row.copies == 0 for row in found)
+    assert all(len(row.positions) == row.copies for row in found)
+    assert sorted(at for row in found for at in row.positions) == [*range(sum(r.copies for r in found))]
+
+    # The moment at which a source whose weight runs from first to last has supplied the share.
+    plan = {(r.id, r.source, r.size): r for r in mix(docs).collect()}
+    moments = []
+    for row in found:
+        of = plan[row.doc_id, row.source, row.size]
+        first, last = of.start_weight, of.end_weight
+        for turn, at in enumerate(row.positions):
+            share = min(1, (turn * of.source_size + of.before) / max(of.target, 1))
+            slope, mean = last - first, (first + last) / 2
+            moments.append((at, share if not slope else
+                            ((first ** 2 + 2 * slope * mean * share) ** 0.5 - first) / slope))
+    times = [moment for _, moment in sorted(moments)]
+    assert all(a <= b + 1e-9 for a, b in zip(times, times[1:]))
+
+
 def rows_source(rows, doc_id):
     return next(source for i, _, source, *_ in rows if i == doc_id)
 
