@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.llm import exact_dedup, jobs, mixing, packing, quality, simhash
-from riskframe.llm.common import read, saved
+from riskframe.llm.common import in_written_order, read, saved
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +34,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token sequences of one length, as pieces with their tokens."""
-    return packing.pack_documents(docs, jobs.rank_file())
+    """Token sequences of one length, as pieces with their tokens, numbered in training order."""
+    return packing.pack_documents(in_written_order(docs), jobs.rank_file())
 
 
 STAGES = [("quality", keep_good), ("exact duplicates", drop_copies),

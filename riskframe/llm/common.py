@@ -28,6 +28,18 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def in_written_order(frame: DataFrame) -> DataFrame:
+    """The rows of a frame read from files, in the order in which they were written.
+
+    Spark deals files to partitions by size. File names follow the partitions that wrote
+    them, so name and row number give the order back.
+    """
+    order = ["_metadata.file_name", "_metadata.row_index"]
+    placed = frame.select(F.struct("*").alias("row"), F.struct(*order).alias("written"))
+    return (placed.repartitionByRange("written").sortWithinPartitions("written")
+            .select("row.*"))
+
+
 def null_safe(left: DataFrame, right: DataFrame, pairs: dict[str, str]) -> Column:
     """Join condition over ``{left column: right column}`` in which nulls are equal."""
     condition = F.lit(True)

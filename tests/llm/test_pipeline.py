@@ -57,6 +57,20 @@ def test_each_stage_takes_effect(spark, folder):
     assert packed == set(ids["mixing"])
 
 
+def test_sequences_follow_the_written_order(spark, tmp_path):
+    """Files that grow from first to last, which Spark reads largest first."""
+    pick = random.Random(6)
+    parts = [[(10 * part + i, prose(pick, 1500)) for i in range(part + 1)] for part in range(6)]
+    rows = spark.sparkContext.parallelize(parts, len(parts)).flatMap(list)
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents")
+    docs = spark.read.parquet(f"{tmp_path}/documents")
+    assert len(docs.inputFiles()) == 6
+    packed = corpus_pipeline.pack(spark, docs, str(tmp_path))
+    # A full sequence of its own begins every document.
+    begins = packed.filter("start = 0 and length = 1024").orderBy("sequence_id").collect()
+    assert [row.id for row in begins] == [i for part in parts for i, _ in part]
+
+
 def test_empty_tables(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
