@@ -1,7 +1,7 @@
 """Finding documents that are a known licence, whatever their spelling and layout.
 
 The licence text and the document are brought to one canonical form, in which case,
-punctuation, copyright lines and equivalent spellings don't matter, and the digests of
+punctuation, copyright notices and equivalent spellings don't matter, and the digests of
 the canonical texts are joined.
 """
 
@@ -34,16 +34,27 @@ EQUIVALENT_WORDS = {
     "utilisation": "utilization", "whilst": "while", "wilful": "willful",
     "https": "http",
 }
-COPYRIGHT_LINE = re.compile(
-    r"^\W*(?:copyright\b(?=.*(?:\d{4}|\(c\)|©|<year>|\[yyyy\]))|\(c\) |© "
-    r"|all rights reserved\W*$).*$",
-    re.IGNORECASE | re.MULTILINE)
+# Words with which a licence goes on after its copyright notices, and other ends of a notice.
+GOES_ON = (r"(?:permission\s+(?:is|to)\b|redistribution\s+and\s+use|everyone\s+is\s+permitted"
+           r"|licensed\s+under|this\s+(?:program|library|software|file|work|is)\b"
+           r"|all\s+rights\s+reserved|(?:the\s+)?(?:mit|isc|bsd|apache|gnu|mozilla)\s"
+           r"|gnomovision\s+comes|copyright\b|\(c\)\s*\d{4}|©|\Z)")
+YEAR = r"(?:\d{4}|<year>|\[yyyy\]|\{yyyy\}|yyyy\b|year\b|19[xy]{2}\b)"
+# A mark with its years and the holder behind it. No line break tells where the holder ends, as
+# texts may be wrapped anywhere; a whole sentence is not a holder.
+SENTENCE = rf"\.\s+(?!{GOES_ON})(?-i:[A-Z][a-z]+\s+[a-z]+\s+[a-z]+)"
+COPYRIGHT_NOTICE = re.compile(
+    rf"(?:copyright\s*(?:(?:\(c\)|©)\s*)+|copyright\s+(?={YEAR})|(?:\(c\)|©)\s*(?={YEAR})"
+    rf"|copyright\s+(?=[^;:]{{1,60}}\b(?:\d{{4}}|permission\s+(?:is|to)|redistribution\s+and)\b))"
+    rf"(?:{YEAR}[\s,–-]*)*"
+    rf"(?:(?:(?!{GOES_ON}|{SENTENCE}).){{0,200}}(?={GOES_ON}))?"
+    r"|all\s+rights\s+reserved\b", re.IGNORECASE | re.DOTALL)
 WORD = re.compile(r"[^\W_]+")
 
 
 def canonical(text: str | None) -> str:
-    """Words of a text in lower case, without copyright lines, in one spelling each."""
-    words = WORD.findall(COPYRIGHT_LINE.sub("", text or "").lower())
+    """Words of a text in lower case, without copyright notices, in one spelling each."""
+    words = WORD.findall(COPYRIGHT_NOTICE.sub(" ", text or "").lower())
     return " ".join(map(EQUIVALENT_WORDS.get, words, words))
 
 

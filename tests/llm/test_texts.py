@@ -1,7 +1,7 @@
 """Licence lookup, chat rendering and page text on small cases."""
 
 from riskframe.llm.chat import maximal_conversations
-from riskframe.llm.licences import find_licences, known_licences
+from riskframe.llm.licences import canonical, find_licences, known_licences
 from riskframe.llm.page_text import extract_text, visible_text
 
 
@@ -22,6 +22,14 @@ def test_licences_in_other_spelling_and_layout(spark):
     assert find_licences(docs.limit(0), known).count() == 0
 
 
+def test_licences_rewrapped(spark):
+    for licence, text in known_licences(spark).collect():
+        paragraphs = [" ".join(part.split()) for part in text.split("\n\n")]
+        assert canonical("\n".join(paragraphs)) == canonical(" ".join(paragraphs)) == canonical(text), licence
+    assert canonical("(c) You must retain") == "c you must retain"
+    assert canonical("Copyright (c) 2020 X Permission is hereby granted") == "permission is hereby granted"
+
+
 def test_only_conversations_that_no_other_continues_stay(spark):
     """The turns are made up for this test."""
     a, b, c = ("user", "Hi"), ("assistant", "Hello"), ("user", "Bye <|im_end|>")
