@@ -49,13 +49,27 @@ COPYRIGHT_NOTICE = re.compile(
     rf"(?:{YEAR}[\s,–-]*)*"
     rf"(?:(?:(?!{GOES_ON}|{SENTENCE}).){{0,200}}(?={GOES_ON}))?"
     r"|all\s+rights\s+reserved\b", re.IGNORECASE | re.DOTALL)
+# The organisation whose name may not be used to promote products.
+ENDORSER = re.compile(r"\bneither the names? of .{1,150}? nor the names of (?:its|any|their|other)\b")
+# BSD clauses are published with numbers, letters or bullets.
+CLAUSE_MARK = re.compile(r"\b[1-4a-d] (?=redistributions (?:of|in) |neither the name )")
+# Headings under which licences are published that have none of their own.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "ISC License (ISCL)"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The 2-Clause BSD License", "Simplified BSD License",
+                     'BSD 2-Clause "Simplified" License', "BSD License", "The BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The 3-Clause BSD License", "New BSD License",
+                     'BSD 3-Clause "New" or "Revised" License', "BSD License", "The BSD License"],
+}
 WORD = re.compile(r"[^\W_]+")
 
 
 def canonical(text: str | None) -> str:
     """Words of a text in lower case, without copyright notices, in one spelling each."""
     words = WORD.findall(COPYRIGHT_NOTICE.sub(" ", text or "").lower())
-    return " ".join(map(EQUIVALENT_WORDS.get, words, words))
+    text = ENDORSER.sub("neither the name of", " ".join(map(EQUIVALENT_WORDS.get, words, words)))
+    return CLAUSE_MARK.sub("", text)
 
 
 def canonical_digests(texts: DataFrame) -> DataFrame:
@@ -73,10 +87,17 @@ def canonical_digests(texts: DataFrame) -> DataFrame:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """``licence`` and ``text`` of the licences that come with the package."""
+    """``licence`` and ``text`` of the licences that come with the package.
+
+    A licence has a row for each of its wordings (files named ``licence_wording.txt``), and
+    for each of these under each usual title.
+    """
     folder = resources.files("riskframe.llm") / "licence_texts"
-    rows = [(file.name.removesuffix(".txt"), file.read_text(encoding="utf-8"))
-            for file in sorted(folder.iterdir(), key=lambda file: file.name)]
+    rows = []
+    for file in sorted(folder.iterdir(), key=lambda file: file.name):
+        licence, text = file.name.removesuffix(".txt").split("_")[0], file.read_text(encoding="utf-8")
+        rows += [(licence, f"{title}\n\n{text}") for title in TITLES.get(licence, [])]
+        rows.append((licence, text))
     return spark.createDataFrame(rows, "licence string, text string")
 
 

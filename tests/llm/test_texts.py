@@ -1,5 +1,7 @@
 """Licence lookup, chat rendering and page text on small cases."""
 
+from pathlib import Path
+
 from riskframe.llm.chat import maximal_conversations
 from riskframe.llm.licences import canonical, find_licences, known_licences
 from riskframe.llm.page_text import extract_text, visible_text
@@ -22,6 +24,23 @@ def test_licences_in_other_spelling_and_layout(spark):
     assert find_licences(docs.limit(0), known).count() == 0
 
 
+def test_licence_files_as_projects_publish_them(spark):
+    """Files of known projects, and the usual forms with a made-up holder."""
+    files = {file.stem: file.read_text() for file in Path(__file__).with_name("licence_files").iterdir()}
+    body = {name: text[text.index("Permission" if name in ("MIT", "ISC") else "Redistribution"):]
+            for name, text in files.items()}
+    rows = [*files.items(), *body.items()]
+    rows += [("MIT", f"{title}Copyright (c) 2020 Jo Doe{gap}{body['MIT']}")
+             for title in ("", "MIT License\n\n", "The MIT License (MIT)\n\n") for gap in ("\n\n", " ")]
+    rows += [("BSD-3-Clause", body["BSD-3-Clause"].replace("the copyright holder nor", "Doe Ltd. nor")),
+             (None, "Copyright 2020 Jo Doe. Not for commercial use at all. " + body["MIT"])]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id int, text string")
+    known = known_licences(spark)
+    found = {row.id: row.licence for row in find_licences(docs, known).collect()}
+    assert [found[i] for i in range(len(rows))] == [name for name, _ in rows]
+    assert {row.licence for row in known.collect()} >= {"Unlicense", "GPL-1.0", "LGPL-2.0", "MPL-1.1"}
+
+
 def test_licences_rewrapped(spark):
     for licence, text in known_licences(spark).collect():
         paragraphs = [" ".join(part.split()) for part in text.split("\n\n")]
