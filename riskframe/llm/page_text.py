@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = set("head script style template noscript iframe object svg math canvas audio video "
              "datalist select textarea title".split())
+# Start tags of table parts close all that is open inside these.
+TABLE_PARENTS = {"td": {"tr", "table"} | SECTIONS, "th": {"tr", "table"} | SECTIONS,
+                 "tr": {"table"} | SECTIONS, **{tag: {"table"} for tag in SECTIONS}}
 PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 BLOCKS = PARAGRAPHS | set("address article aside body center dd details dialog div dt fieldset "
                           "figcaption footer form header html legend li main menu nav optgroup "
@@ -59,14 +62,28 @@ class TreeBuilder(HTMLParser):
             if self.open[depth].tag in scope:
                 return
 
+    def _open_table_part(self, tag: str) -> None:
+        """Go back to where the part belongs in its table, and open a row for a cell without one."""
+        for depth in range(len(self.open) - 1, 0, -1):
+            if self.open[depth].tag in TABLE_PARENTS[tag]:
+                if any(node.tag == "table" for node in self.open[1:depth + 1]):
+                    del self.open[depth + 1:]
+                    if tag in ("td", "th") and self.open[-1].tag != "tr":
+                        self.handle_starttag("tr", [])
+                return
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCKS:
             self._close({"p"}, SCOPE | {"button"})
         if tag in IMPLIED:
             self._close(*IMPLIED[tag])
+        if tag in TABLE_PARENTS:
+            self._open_table_part(tag)
         node = Node(tag, dict(attrs))
         self.open[-1].children.append(node)
-        if tag not in VOID and len(self.open) < MOST_DEPTH:
+        # Between rows and cells, a form holds nothing.
+        empty = tag in VOID or tag == "form" and self.open[-1].tag in TABLE_PARENTS["td"]
+        if not empty and len(self.open) < MOST_DEPTH:
             self.open.append(node)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -118,10 +135,21 @@ def _rows(table: Node) -> Iterator[list[str]]:
             if child.tag == "tr":
                 yield [" ".join(filter(None, _lines(cell))) for cell in child.children
                        if isinstance(cell, Node) and cell.tag in ("td", "th") and _visible(cell)]
-            elif child.tag in ("tbody", "thead", "tfoot"):
+            elif child.tag in SECTIONS:
                 yield from _rows(child)
 
 
+def _outside_cells(part: Node) -> Iterator[Node | str]:
+    """What stands in a table but in none of its cells. It shows even if its row is hidden."""
+    for child in part.children:
+        if isinstance(child, Node) and (child.tag == "tr" or child.tag in SECTIONS):
+            yield from _outside_cells(child)
+            yield " "
+        elif isinstance(child, str) or not (child.tag in ("colgroup", "col")
+                                            or part.tag == "tr" and child.tag in ("td", "th")):
+            yield child
+
+
 def _table(node: Node) -> list[str]:
     rows = [row for row in _rows(node) if any(row)]
     widths = [max(len(row[i]) for row in rows if i < len(row))
@@ -142,11 +170,11 @@ def _walk(node: Node, out: Lines) -> None:
             out.end_line()
         elif child.tag == "table":
             out.end_line(gap=True)
-            for part in child.children:
-                if isinstance(part, str) or part.tag not in ("tr", "tbody", "thead", "tfoot",
-                                                             "colgroup", "col"):
-                    _walk(_wrap(part), out)
-                    out.end_line()
+            before = Node("#before")
+            before.children = sorted(_outside_cells(child), key=lambda part: isinstance(part, Node)
+                                     and part.tag == "caption")
+            _walk(before, out)
+            out.end_line()
             out.put(_table(child) or [])
             out.gap = True
         elif child.tag == "pre":
@@ -174,12 +202,6 @@ def _walk(node: Node, out: Lines) -> None:
                 out.end_line(gap)
 
 
-def _wrap(part: Node | str) -> Node:
-    holder = Node("#part")
-    holder.children.append(part)
-    return holder
-
-
 def _strings(node: Node) -> Iterator[str]:
     for child in node.children:
         if isinstance(child, str):

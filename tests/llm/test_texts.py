@@ -98,3 +98,10 @@ def test_odd_pages(spark):
     assert found[5] == "xy" and "in" in found[6] and "out" in found[6]
     assert found[8].startswith("cut") and found[9] == "in side  b"
     assert extract_text(frame.limit(0)).count() == 0
+
+
+def test_cells_without_rows_and_text_outside_cells():
+    assert visible_text("<table><thead><th>Name<th>Age</thead><tbody><td>Al<td>3</table>") == "Name  Age\nAl    3"
+    assert visible_text("<table><tr><form><td>a<td>b</form><tr><td>c</table>") == "a  b\nc"
+    assert visible_text("<table><caption>C</caption><tr>one<td>a</tr><tbody>two<tr><td>b</table>") == (
+        "one two\nC\na\nb")
