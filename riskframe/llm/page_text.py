@@ -16,8 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = set("head script style template noscript iframe object svg math canvas audio video "
-             "datalist select textarea title".split())
+HIDDEN = set("head script style template noscript iframe object svg canvas audio video "
+             "datalist title annotation annotation-xml".split())
+# Any other tag, and any text, ends a head that is still open.
+IN_HEAD = set("html head base basefont bgsound link meta title style script template noscript "
+              "noframes".split())
+SECTIONS = {"tbody", "thead", "tfoot"}
 # Start tags of table parts close all that is open inside these.
 TABLE_PARENTS = {"td": {"tr", "table"} | SECTIONS, "th": {"tr", "table"} | SECTIONS,
                  "tr": {"table"} | SECTIONS, **{tag: {"table"} for tag in SECTIONS}}
@@ -73,6 +77,8 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.open.pop()
         if tag in BLOCKS:
             self._close({"p"}, SCOPE | {"button"})
         if tag in IMPLIED:
@@ -95,6 +101,8 @@ class TreeBuilder(HTMLParser):
         self._close({tag}, set() if tag in SCOPE else {"table", "td", "th"} - {tag})
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self.open.pop()
         self.open[-1].children.append(data)
 
 

@@ -105,3 +105,14 @@ def test_cells_without_rows_and_text_outside_cells():
     assert visible_text("<table><tr><form><td>a<td>b</form><tr><td>c</table>") == "a  b\nc"
     assert visible_text("<table><caption>C</caption><tr>one<td>a</tr><tbody>two<tr><td>b</table>") == (
         "one two\nC\na\nb")
+
+
+def test_content_ends_an_open_head():
+    assert visible_text("<head><title>T</title><p>Hello") == "Hello"
+    assert visible_text("<html><head><meta charset=utf-8><title>T</title>\n Hello <b>you</b>") == "Hello you"
+
+
+def test_formulas_and_form_fields_are_visible():
+    page = ("<p>x <math><semantics><mi>y</mi><annotation>no</annotation></semantics></math> "
+            "<textarea>t</textarea><select><option>o<option>q</select>")
+    assert visible_text(page) == "x y t\n\no\nq"
