@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import (chat, exact_dedup, licences, mixing, neighbours, packing, page_text,
-                           quality, simhash, warc)
+from riskframe.llm import (chat, exact_dedup, licences, manifest, mixing, neighbours, packing,
+                           page_text, quality, simhash, warc)
 from riskframe.llm.common import read
 
 
@@ -89,3 +89,20 @@ def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return (simhash.near_duplicates(read(spark, root, "documents"))
             .withColumnRenamed("id", "doc_id"))
+
+
+def verify_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle proof of every document, and whether a damaged copy of the table passes it.
+
+    In the damaged copy, half of the documents (by the checksum of their id) have lost their
+    line breaks, as happens when texts pass through careless tools.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    damaged = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    text = F.when(damaged, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    copy = manifest.row_digest([*map(F.col, columns[:-1]), text])
+    proofs = manifest.prove_rows(read(spark, root, "documents"), columns, carry={"copy": copy})
+    return (proofs.withColumn("folded_root", manifest.folded("copy", "path"))
+            .select(F.col("id").alias("doc_id"), "leaf", "subroot", "root",
+                    manifest.proof_digest().alias("proof_sha256"), "folded_root",
+                    (F.col("folded_root") == F.col("root")).alias("verified")))
