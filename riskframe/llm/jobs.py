@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm import (chat, exact_dedup, licences, manifest, mixing, neighbours, packing,
-                           page_text, quality, simhash, warc)
+                           page_text, quality, search, simhash, warc)
 from riskframe.llm.common import read
 
 
@@ -106,3 +106,10 @@ def verify_manifest(spark: SparkSession, root: str) -> DataFrame:
             .select(F.col("id").alias("doc_id"), "leaf", "subroot", "root",
                     manifest.proof_digest().alias("proof_sha256"), "folded_root",
                     (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def search_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best, to find leaked passages."""
+    found = search.search(read(spark, root, "documents"), read(spark, root, "benchmark"))
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"),
+                        "score")
