@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import (chat, exact_dedup, licences, manifest, mixing, neighbours, packing,
-                           page_text, quality, search, simhash, warc)
+from riskframe.llm import (chat, exact_dedup, licences, manifest, minhash, mixing, neighbours,
+                           packing, page_text, quality, search, simhash, warc)
 from riskframe.llm.common import read
 
 
@@ -113,3 +113,9 @@ def search_benchmark(spark: SparkSession, root: str) -> DataFrame:
     found = search.search(read(spark, root, "documents"), read(spark, root, "benchmark"))
     return found.select(F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"),
                         "score")
+
+
+def find_similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their three-word passages."""
+    found = minhash.near_duplicates(read(spark, root, "documents"), shingle_words=3, percent=85)
+    return found.withColumnRenamed("id", "doc_id")

@@ -131,7 +131,8 @@ def _search_block(docs: DataFrame, wanted: dict, item_type: str, id_col: str, te
     counted = saved(count_terms(docs, vocabulary, id_col, text_col), "term-counts")
     documents, words = counted.filter("length > 0").agg(F.count("*"), F.sum("length")).first()
     weights = np.zeros(len(vocabulary) + 1, dtype=np.int64)
-    for term, holding in counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
+    held = counted.select(F.explode("terms").alias("term")).groupBy("term").count()
+    for term, holding in held.collect():
         weights[term] = term_weight(documents, holding)
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
