@@ -31,10 +31,12 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
 def in_written_order(frame: DataFrame) -> DataFrame:
     """The rows of a frame read from files, in the order in which they were written.
 
-    Spark deals files to partitions by size. File names follow the partitions that wrote
-    them, so name and row number give the order back.
+    Spark deals files to partitions by size. File names hold the number of the partition that
+    wrote them (compared as a number: from 100,000 on it has another digit), so it and the
+    row number give the order back.
     """
-    order = ["_metadata.file_name", "_metadata.row_index"]
+    number = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long").alias("part")
+    order = [number, "_metadata.file_name", "_metadata.row_index"]
     placed = frame.select(F.struct("*").alias("row"), F.struct(*order).alias("written"))
     return (placed.repartitionByRange("written").sortWithinPartitions("written")
             .select("row.*"))

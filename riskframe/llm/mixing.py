@@ -69,6 +69,38 @@ def due(supplied: Column, start_weight: Column, end_weight: Column) -> Column:
     return 2 * mean * supplied / (start_weight + root)
 
 
+def _closing_copies(placed: DataFrame, most_copies: int) -> DataFrame:
+    """How many documents of each size fill what every source still misses.
+
+    Returns ``of`` (the source), ``of_size`` and ``wanted``. Sizes are taken from the longest
+    down, each as often as it fits. Only their counts are gathered per source, at most one
+    per length a document can have.
+    """
+    gaps = placed.groupBy("source").agg(
+        F.greatest(F.first("extra") - F.sum(F.col("again") * F.col("size")), F.lit(0.0))
+        .alias("gap")).withColumnRenamed("source", "of")
+    free = placed.filter((F.col("size") > 0) & (F.col("whole") + F.col("again") < most_copies))
+    sizes = free.groupBy("source", "size").agg(F.count("*").alias("free"))
+    sizes = (sizes.join(gaps, sizes["source"].eqNullSafe(gaps["of"])).filter("size < 2 * gap")
+             .groupBy("of").agg(F.first("gap").alias("gap"),
+                                F.expr("sort_array(collect_list(struct(size, free)), false)")
+                                .alias("sizes")))
+    filled = sizes.withColumn("filled", F.expr("""
+        aggregate(sizes, struct(gap as gap, cast(array() as array<struct<size: bigint, free: bigint,
+                                                                        wanted: bigint>>) as sizes),
+            (done, next) -> struct(
+                done.gap - next.size * least(next.free, floor(done.gap / next.size)) as gap,
+                array_append(done.sizes, struct(next.size as size, next.free as free,
+                    least(next.free, floor(done.gap / next.size)) as wanted)) as sizes))"""))
+    return saved(filled.selectExpr("of", "filled.gap", "filled.sizes", """
+        array_min(transform(filter(filled.sizes, s -> s.wanted < s.free and s.size < 2 * filled.gap),
+                            s -> struct(abs(filled.gap - s.size), s.size as size))).size as last""")
+                 .selectExpr("of", "last", "inline(sizes)")
+                 .selectExpr("of", "size as of_size",
+                             "wanted + if(size <=> last, 1, 0) as wanted").filter("wanted > 0"),
+                 "closing-copies")
+
+
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
         most_copies: int = MOST_COPIES, weigh=repeating_weights, chunks: int = 1024) -> DataFrame:
     """Decide how often each document is taken, and where its copies come in training.
@@ -80,7 +112,8 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
 
     Within a source, documents stand in an order drawn by hash. All get the whole part of
     target / size as copies; one more copy goes to those in front, as far as the target
-    reaches. One document behind them then closes the remaining gap, if any narrows it.
+    reaches. What is still missing then is less than one document's words, and is filled
+    with further copies, longest first; a last one may exceed it if that comes nearer.
     Null texts have no words, and documents without words are taken once. Null sources
     are a source. Rows with equal id and
     size are exchangeable. The same rows always give the same mix.
@@ -119,20 +152,15 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
         .withColumn("again", (F.col("before") + F.col("size") <= F.col("extra")).cast("long"))
         .drop("of", "part", "chunk_before", "chunk_offset"), "placed")
 
-    gaps = placed.groupBy("source").agg(
-        (F.first("extra") - F.sum(F.col("again") * F.col("size"))).alias("gap"))
-    gaps = saved(gaps, "source-gaps").withColumnRenamed("source", "of")
-    behind = placed.filter("again = 0 and size > 0")
-    behind = behind.join(gaps, behind["source"].eqNullSafe(gaps["of"]))
-    left = F.abs(F.col("gap") - F.col("size"))
-    closing = (behind.filter(left < F.col("gap")).groupBy("source")
-               .agg(F.min(F.struct(left.alias("left"), "place", "before")).alias("one"))
-               .select(F.col("source").alias("of"), F.col("one.before").alias("closing")))
-    mixed = placed.join(closing, placed["source"].eqNullSafe(closing["of"]), "left")
-    closes = F.coalesce((F.col("before") == F.col("closing")) & (F.col("size") > 0)
-                        & (F.col("again") == 0), F.lit(False)).cast("long")
+    closing = _closing_copies(placed, most_copies)
+    mixed = placed.join(closing, placed["source"].eqNullSafe(closing["of"])
+                        & (placed["size"] == closing["of_size"]), "left").drop("of", "of_size")
+    chosen = Window.partitionBy("source", "size").orderBy("again", "place", "id")
+    mixed = (mixed.filter("wanted is null").withColumn("closes", F.lit(0))
+             .union(mixed.filter("wanted is not null").withColumn(
+                 "closes", (F.row_number().over(chosen) <= F.col("wanted")).cast("int"))))
     copies = F.when(F.col("size") == 0, F.lit(1)).otherwise(
-        F.col("whole") + F.col("again") + closes)
+        F.col("whole") + F.col("again") + F.col("closes"))
     return (mixed.withColumn("copies", copies)
             .select("id", "source", "size", "source_size", "target", "copies",
                     (F.col("copies") * F.col("size")).alias("taken"), "before",

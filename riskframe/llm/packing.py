@@ -9,6 +9,7 @@ the end of the partitions is merged.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
@@ -26,6 +27,11 @@ from riskframe.llm.common import saved
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 END_OF_TEXT = "<|endoftext|>"
 
+# Characters with the Unicode property White_Space.
+WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LONG_RUN = 10_000
+LONG_SPACE = re.compile(f"[{WHITE_SPACE}]{{{LONG_RUN},}}")
+
 PIECE = ("start long, length long, doc_tokens long, sequence_id long, offset long, "
          "ids_crc32 long, ids binary")
 COLUMNS = ["id", *(column.split()[0] for column in PIECE.split(", "))]
@@ -40,6 +46,22 @@ def load_encoding(rank_file: str) -> tiktoken.Encoding:
                              special_tokens={END_OF_TEXT: len(ranks)})
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Ids of a text, with very long runs of white space encoded on their own.
+
+    The split pattern goes back over a whole run and needs memory for each character, which
+    ends the process from about half a million on. A run is one piece up to its last
+    character, which belongs to the word behind it, so cutting there changes no id.
+    """
+    ids, done = [], 0
+    for run in LONG_SPACE.finditer(text) if len(text) > LONG_RUN else ():
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        ids += [encoding.encode_to_numpy(text[done:run.start()], allowed_special="all"),
+                np.array(encoding._encode_single_piece(text[run.start():end]), dtype=np.uint32)]
+        done = end
+    return np.concatenate([*ids, encoding.encode_to_numpy(text[done:], allowed_special="all")])
+
+
 class Windows:
     """Open windows of one partition; ``place`` returns the pieces of those that became full.
 
@@ -117,7 +139,7 @@ def pack_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text
         for batch in batches:
             id_type, done = batch.schema.field("id").type, []
             for doc_id, text in zip(batch.column("id").to_pylist(), batch.column("text")):
-                ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
+                ids = token_ids(encoding, text.as_py() or "")
                 done += windows.place(doc_id, np.append(ids, separator).astype("<u4"))
                 if len(done) >= PIECES_AT_ONCE:
                     yield marked(done, False)

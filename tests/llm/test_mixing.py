@@ -51,6 +51,22 @@ def test_targets_and_words_taken(spark, rows):
         assert abs(taken[source] - target) <= 15, source
 
 
+def test_a_very_long_document_keeps_no_source_from_its_target(spark):
+    """Wherever it stands in the order, shorter ones fill what it leaves open."""
+    pick = random.Random(3)
+    rows = [(1000 * at + i, " ".join(["w"] * size), f"s{at:02}", 1, "x")
+            for at in range(12)
+            for i, size in enumerate([500, *(pick.randrange(1, 40) for _ in range(25))])]
+    off, shortest = {}, {}
+    for row in mix(spark.createDataFrame(rows, SCHEMA)).collect():
+        off[row.source] = off.get(row.source, -row.target) + row.taken
+        assert row.copies <= 3
+        if row.copies == row.target // row.source_size:
+            shortest[row.source] = min(row.size, shortest.get(row.source, row.size))
+    # Were more missing than half of a document without an extra copy, one would come nearer.
+    assert all(abs(off[source]) <= shortest[source] / 2 for source in off), off
+
+
 def test_reruns_agree_whatever_the_partitions(spark, rows):
     frames = [spark.createDataFrame(rows, SCHEMA).repartition(n) for n in (2, 9)]
     first, second = (sorted(map(str, mix(frame).collect())) for frame in frames)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from riskframe.llm.packing import load_encoding, pack_documents
+from riskframe.llm.packing import load_encoding, pack_documents, token_ids
 
 SCHEMA = "doc_id long, text string, ids string"
 
@@ -69,3 +69,16 @@ def test_null_ids_repeats_and_empty_table(spark, rank_file):
     assert sorted(str(r.id) for r in rows) == [str(2 ** 60 + 1)] * 2 + ["None"]
     assert all(r.ids is None for r in rows)
     assert pack_documents(docs.limit(0), rank_file).count() == 0
+
+
+def test_very_long_white_space(spark, rank_file, tokenizer):
+    runs = [" " * 1_000_000, "\n" * 1_000_001, " \t\n\u3000" * 300_000, " " * 10_000, "\t" * 9_999]
+    texts = [f"{before}{run}{after}" for run in runs
+             for before, after in (("", ""), ("a b", "c"), ("x\n", "'s"), ("<|endoftext|>", ", 1"))]
+    texts.append("a".join(runs) + "b")
+    encoding = load_encoding(rank_file)
+    want = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [token_ids(encoding, text).tolist() for text in texts] == want
+    docs = spark.createDataFrame([(i, text, "") for i, text in enumerate(texts[:8])], SCHEMA)
+    totals = {row.id: row.doc_tokens for row in pack_documents(docs, rank_file).collect()}
+    assert totals == {i: len(ids) + 1 for i, ids in enumerate(want[:8])}
