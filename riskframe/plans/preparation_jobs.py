@@ -23,8 +23,9 @@ from riskframe.operators.panel import CAT3, CONT18, NUM15, OUT6, student_semeste
 from riskframe.plans.common import Tables
 from riskframe.plans.panel_jobs import with_derived
 from riskframe.plans import profile_jobs
-from riskframe.sources.sinks import keep_stage, kept_stage, store_path, write_version
-from riskframe.sources.tables import file_state
+from riskframe.session import new_output_dir
+from riskframe.sources.sinks import publish, published, store_path, write_version
+from riskframe.sources.tables import tables_key
 
 BASE_FEATURES = CONT18 + ["GPATier", "AcademicDeclineFlag", "SocialWithdrawalFlag",
                           "DigitalDisengagementFlag", "YearOfStudy", "IsActiveStudent"]
@@ -56,18 +57,17 @@ def _written_panel(spark: SparkSession, root: str) -> DataFrame:
     return Tables(spark, root).panel
 
 
-def prepare(spark: SparkSession, root: str, seed: int = 42) -> Preparation:
-    raw = _written_panel(spark, root)
-    gpa_ok = (F.col("GPA") >= 0) & (F.col("GPA") <= 4)
-    impossible = raw.filter(~gpa_ok)
-    panel = raw.filter(gpa_ok)
+PANEL_SOURCES = ("academic_record", "lms_activity", "campus_behaviour", "student",
+                 "risk_prediction")
 
+
+def fit_stages(panel: DataFrame) -> tuple[dict, DataFrame]:
+    """Fit every stage of the preparation on ``panel``; also returns the prepared rows."""
     median = cleaning.MedianImputer(inputCols=NUM15).fit(panel)
     df = median.transform(panel)
     mode = cleaning.ModeImputer(inputCols=CAT3).fit(df)
     df = mode.transform(df)
     capper = cleaning.OutlierCapper(inputCols=OUT6).fit(df)
-    outliers = capper.outside_counts(df)
     df = cleaning.enforce_types(capper.transform(df))
 
     engagement = cleaning.EngagementScore().fit(df)
@@ -76,16 +76,41 @@ def prepare(spark: SparkSession, root: str, seed: int = 42) -> Preparation:
     df = features.encode_status_and_target(df)
     onehot = cleaning.OneHotEncoder(inputCols=ONE_HOT_COLUMNS).fit(df)
     scaler = cleaning.MinMaxScaler(inputCols=CONT18).fit(df)
-    clean = scaler.transform(df)
-
-    names = BASE_FEATURES + onehot.feature_names()
-    matrix = clean.select(*KEYS, feature_vector(onehot).alias("features"), "RiskBinary", "RiskLabel")
-    matrix = sampling.stratified_split(matrix, "RiskBinary", "RecordID", seed)
     stages = {"median": median, "mode": mode, "capper": capper, "engagement": engagement,
               "onehot": onehot, "scaler": scaler}
+    return stages, scaler.transform(df)
+
+
+def save_stages(stages: dict, path: str) -> None:
     for name, stage in stages.items():
-        keep_stage(spark, stage, f"preparation/{name}")
-    return Preparation(raw, clean, matrix, names, seed, stages, outliers, impossible)
+        stage.write().save(f"{path}/{name}")
+
+
+def load_stages(path: str) -> dict:
+    return {name: kind.load(f"{path}/{name}") for name, kind in STAGE_CLASSES.items()}
+
+
+def _preparation_name(spark: SparkSession, root: str) -> str:
+    return f"preparations/{tables_key(spark, root, *PANEL_SOURCES)}"
+
+
+def prepare(spark: SparkSession, root: str, seed: int = 42) -> Preparation:
+    """Fit and apply the preparation; it is saved as one version for these tables."""
+    raw = _written_panel(spark, root)
+    gpa_ok = (F.col("GPA") >= 0) & (F.col("GPA") <= 4)
+    panel = raw.filter(gpa_ok)
+    stages, clean = fit_stages(panel)
+    outliers = stages["capper"].outside_counts(
+        stages["mode"].transform(stages["median"].transform(panel)))
+
+    names = BASE_FEATURES + stages["onehot"].feature_names()
+    matrix = clean.select(*KEYS, feature_vector(stages["onehot"]).alias("features"), "RiskBinary",
+                          "RiskLabel")
+    matrix = sampling.stratified_split(matrix, "RiskBinary", "RecordID", seed)
+    path = new_output_dir(spark, "preparation")
+    save_stages(stages, path)
+    publish(spark, _preparation_name(spark, root), path)
+    return Preparation(raw, clean, matrix, names, seed, stages, outliers, raw.filter(~gpa_ok))
 
 
 def feature_vector(onehot: cleaning.OneHotModel) -> Column:
@@ -104,30 +129,42 @@ STAGE_CLASSES = {"median": cleaning.MedianImputerModel, "mode": cleaning.ModeImp
                  "scaler": cleaning.MinMaxModel}
 
 
-def apply_preparation(spark: SparkSession, panel: DataFrame) -> DataFrame:
-    """Model-ready features of new panel rows, by the preparation that was kept last.
+def apply_stages(panel: DataFrame, stages: dict) -> DataFrame:
+    """Keys, features and targets of panel rows by fitted stages.
 
     Nothing is fitted, so a row's features depend on that row alone. Rows must have a GPA
-    within 0-4. Fails when no preparation has been kept.
+    within 0-4.
     """
-    if file_state(spark, store_path(spark, "fitted/preparation/scaler")) is None:
-        raise LookupError("no fitted preparation has been kept; run a preparation job first")
-    kept = {name: kept_stage(spark, kind, f"preparation/{name}")
-            for name, kind in STAGE_CLASSES.items()}
-    df = kept["capper"].transform(kept["mode"].transform(kept["median"].transform(panel)))
-    df = features.activity_ratios(kept["engagement"].transform(cleaning.enforce_types(df)))
+    df = stages["capper"].transform(stages["mode"].transform(stages["median"].transform(panel)))
+    df = features.activity_ratios(stages["engagement"].transform(cleaning.enforce_types(df)))
     df = features.encode_status_and_target(features.gpa_tier(features.behaviour_flags(df)))
-    return kept["scaler"].transform(df).select(*KEYS, feature_vector(kept["onehot"]).alias("features"))
+    return stages["scaler"].transform(df).select(
+        *KEYS, feature_vector(stages["onehot"]).alias("features"), "RiskBinary")
+
+
+def saved_preparation(spark: SparkSession, root: str) -> dict:
+    """The stages that any session has fitted on these tables; fails when there are none."""
+    path = published(spark, _preparation_name(spark, root))
+    if path is None:
+        raise LookupError(f"no preparation has been fitted on the tables under {root}; "
+                          "run a preparation job first")
+    return load_stages(path)
+
+
+def apply_preparation(spark: SparkSession, panel: DataFrame, root: str) -> DataFrame:
+    """Model-ready features of new panel rows, by the preparation saved for these tables."""
+    return apply_stages(panel, saved_preparation(spark, root)).drop("RiskBinary")
 
 
 def prepare_unlabelled_rows(spark: SparkSession, root: str) -> DataFrame:
     """Features of the student-semesters without a reviewed label, so that they can be scored.
 
-    The preparation is fitted on the labelled rows and kept; another session then
-    loads it. The number of rows set aside for an impossible GPA is kept as the report
-    ``unlabelled_rows_set_aside``.
+    The saved preparation is loaded by another session and not refitted; only where these
+    tables have none yet is one fitted and saved first. The number of rows set aside for an
+    impossible GPA is kept as the report ``unlabelled_rows_set_aside``.
     """
-    prepare(spark, root)
+    if published(spark, _preparation_name(spark, root)) is None:
+        prepare(spark, root)
     other = spark.newSession()
     t = Tables(other, root)
     panel = student_semester_panel(t.academic_record, t.lms_activity, t.campus_behaviour, t.student,
@@ -135,7 +172,7 @@ def prepare_unlabelled_rows(spark: SparkSession, root: str) -> DataFrame:
     possible = F.coalesce(F.col("GPA").between(0, 4), F.lit(False))
     write_version(other, panel.agg(F.count_if(~possible).alias("rows")), "set-aside",
                   path=store_path(other, "reports/unlabelled_rows_set_aside"))
-    return apply_preparation(other, panel.filter(possible))
+    return apply_preparation(other, panel.filter(possible), root)
 
 
 def training_sets(prep: Preparation) -> DataFrame:

@@ -48,6 +48,21 @@ def kept_stage(spark: SparkSession, model_class: type, name: str):
     return model_class.load(store_path(spark, f"fitted/{name}"))
 
 
+def publish(spark: SparkSession, name: str, path: str) -> None:
+    """Make ``path`` what later runs find under ``name``.
+
+    What lies there is complete by then, so a run that stops half way leaves the one before.
+    """
+    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").text(
+        store_path(spark, f"published/{name}"))
+
+
+def published(spark: SparkSession, name: str) -> str | None:
+    """The path published last under ``name``, by any session."""
+    entry = store_path(spark, f"published/{name}")
+    return spark.read.text(entry).first()[0] if _exists(spark, entry) else None
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     return file_state(spark, f"{path}/_SUCCESS") is not None
 

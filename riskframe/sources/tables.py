@@ -9,6 +9,8 @@ schema.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,13 @@ def file_state(spark: SparkSession, path: str) -> tuple | None:
                         for f in files.listStatus(place)))
 
 
+def tables_key(spark: SparkSession, root: str, *names: str) -> str:
+    """A name for these tables in their present state; it changes when a file does."""
+    paths = [table_path(root, name) for name in names]
+    state = repr([(path, file_state(spark, path)) for path in paths])
+    return hashlib.sha256(state.encode()).hexdigest()[:32]
+
+
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Cast a raw frame to the declared schema of ``name``; fail on a gap."""
     declared = schemas.ALL_COLUMNS[name]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from riskframe.plans import maintenance_jobs, preparation_jobs
@@ -77,8 +79,18 @@ def test_kept_preparation_gives_labelled_rows_their_features(spark, data_root):
     rows = prep.raw_panel.filter("GPA BETWEEN 0 AND 4")
     want = {r.RecordID: r.features for r in prep.matrix.collect()}
     # A part of the rows gets the same features as all of them.
-    got = pj.apply_preparation(spark, rows.filter("RecordID % 3 = 0")).collect()
+    got = pj.apply_preparation(spark, rows.filter("RecordID % 3 = 0"), root).collect()
     assert got and all(r.features == want[r.RecordID] for r in got)
     found = unlabelled.collect()
     assert found and not want.keys() & {r.RecordID for r in found}
     assert {len(r.features) for r in found} == {len(prep.feature_names)}
+
+
+def test_saved_preparation_is_loaded_and_belongs_to_its_tables(spark, data_root, monkeypatch):
+    from riskframe.plans import preparation_jobs as pj
+    root = f"{data_root}/sf0.001"
+    first = sorted(map(str, pj.prepare_unlabelled_rows(spark, root).collect()))
+    monkeypatch.setattr(pj, "fit_stages", None)
+    assert sorted(map(str, pj.prepare_unlabelled_rows(spark, root).collect())) == first
+    with pytest.raises(LookupError, match="no preparation"):
+        pj.saved_preparation(spark, f"{data_root}/odd")
