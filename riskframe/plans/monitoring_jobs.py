@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.columns import semester_of
 from riskframe.operators import panel as panel_ops
+from riskframe.operators.calibration import calibrate, fit_calibration
 from riskframe.operators.ranking import running_total
 from riskframe.plans.common import Tables
-from riskframe.sources.sinks import write_version
+from riskframe.sources.sinks import publish, write_version
 
 WINDOW_DAYS = 28
 LEAST_SHARE = 0.0001
@@ -103,6 +104,24 @@ def prediction_backtest(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("lift", F.try_divide(F.col("adverse_rate"), overall)))
 
 
+def calibrate_risk_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored score as the rate at which such scores were followed by bad grades.
+
+    The fitted rates are published as ``score-calibration``, so that ``calibrate`` can turn
+    new scores of the same model versions into rates.
+    """
+    t = Tables(spark, root)
+    scores = {"model": F.col("ModelVersion"), "score": F.col("RiskScore")}
+    judged = with_outcome(t.risk_prediction, t.academic_record).filter("adverse IS NOT NULL")
+    path, fitted = write_version(spark, fit_calibration(
+        judged.withColumns(scores).withColumn("hit", F.col("adverse"))), "score-calibration")
+    publish(spark, "score-calibration", path)
+    rates = calibrate(t.risk_prediction.withColumns(scores), fitted)
+    return (t.risk_prediction.join(rates, (F.col("ModelVersion") == F.col("model"))
+                                   & (F.col("RiskScore") == F.col("score")), "left")
+            .select("PredictionID", "ModelVersion", "RiskScore", F.col("rate").alias("calibrated")))
+
+
 def fairness_audit(spark: SparkSession, root: str) -> DataFrame:
     """Flagged, wrongly flagged and missed shares of predictions per group of students."""
     t = Tables(spark, root)
