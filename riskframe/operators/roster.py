@@ -269,6 +269,44 @@ def last_set_value(events: DataFrame, key: str, time_col: str, tie_col: str,
             .drop("_day", "_set", "_in_day", "_carry"))
 
 
+def field_changes(roster: DataFrame, patches: DataFrame) -> DataFrame:
+    """What every patch really altered: ``changed_fields``, and their new values.
+
+    Patches apply in (event_time, event_id) order, each id's from its record in ``roster``.
+    A field counts as changed when the patch sets it to another value than it had; all other
+    fields are null. Patches that alter nothing keep a row, with no changed fields.
+
+    The value before a patch is the last one set earlier that day, else on earlier days,
+    else the record's. So a very busy id spreads over many tasks.
+    """
+    order = ["event_time", "event_id"]
+    values = {f: F.when(F.array_contains("set_fields", f), F.struct(F.col(f).alias("v")))
+              for f in FIELD_NAMES}
+    events = unique_patches(patches).select(*order, "id", "user", F.to_date("event_time").alias("_day"),
+                                            *[value.alias(f) for f, value in values.items()])
+    days = events.groupBy("id", "_day").agg(*[
+        F.max_by(f, F.when(F.col(f).isNotNull(), F.struct(*order))).alias(f) for f in FIELD_NAMES])
+    earlier_days = Window.partitionBy("id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select("id", "_day", *[F.last(f, ignorenulls=True).over(earlier_days)
+                                          .alias(f"_carried_{f}") for f in FIELD_NAMES])
+    that_day = (Window.partitionBy("id", "_day").orderBy(*order)
+                .rowsBetween(Window.unboundedPreceding, -1))
+    events = events.withColumns({f"_before_{f}": F.last(f, ignorenulls=True).over(that_day)
+                                 for f in FIELD_NAMES})
+    records = roster.select("id", *[F.struct(F.col(f).alias("v")).alias(f"_record_{f}")
+                                    for f in FIELD_NAMES])
+    placed = events.join(carried, ["id", "_day"]).join(records, "id")
+
+    def changed(f: str) -> Column:
+        before = F.coalesce(f"_before_{f}", f"_carried_{f}", f"_record_{f}")
+        return F.col(f).isNotNull() & ~F.col(f)["v"].eqNullSafe(before["v"])
+
+    placed = placed.withColumn("changed_fields", F.array_compact(
+        F.array(*[F.when(changed(f), F.lit(f)) for f in FIELD_NAMES])))
+    return placed.select("event_id", "event_time", "id", "user", "changed_fields", *[
+        F.when(F.array_contains("changed_fields", f), F.col(f)["v"]).alias(f) for f in FIELD_NAMES])
+
+
 def audit_trail(roster: DataFrame, patches: DataFrame) -> DataFrame:
     """One audit entry per applied patch; level is the tier right after it."""
     applied = applicable_patches(roster, patches)

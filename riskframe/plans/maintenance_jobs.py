@@ -89,30 +89,28 @@ def cascade_changes(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def cascade_key_updates(spark: SparkSession, root: str) -> DataFrame:
-    """Give graduates alumni ids, remove staff who left, and carry both to all other tables.
-
-    An alumni id is the student's with ``A`` in front instead of its first character; ids
-    that would collide are refused, and kept as the report ``refused_student_ids``. Open work
-    of staff who left passes to the first active counsellor, and audit entries lose their
-    name; without an active counsellor nobody is removed. Every changed table is written as
-    a new version. Returns per key column the rows that changed and those without a parent.
+def carry_key_updates(spark: SparkSession, root: str, proposed: DataFrame) -> DataFrame:
+    """Give students the ``proposed`` new ids and remove staff who left, in all tables.
+
+    ``proposed`` has ``old`` and ``new`` ids. Those that would collide are refused, and kept
+    as the report ``refused_student_ids``. Interventions of staff who left pass to the first
+    active counsellor, and audit entries lose their name; without an active counsellor
+    nobody is removed. Every changed table is written as a new version. Returns per key
+    column the rows that changed and those without a parent afterwards.
     """
     t = Tables(spark, root)
     children = [(name, column) for name, column, parent, _ in schemas.FOREIGN_KEYS
                 if parent in ("student", "counsellor")]
     before = {name: getattr(t, name) for name in
               ["student", "counsellor", *dict.fromkeys(name for name, _ in children)]}
-    proposed = t.student.filter("EnrolmentStatus = 'Graduated'").selectExpr(
-        "StudentID AS old", "concat('A', substring(StudentID, 2)) AS new")
-    alumni, refused = accepted_keys(t.student, "StudentID", proposed)
-    _, alumni = write_version(spark, alumni, "key-updates/alumni")
+    accepted, refused = accepted_keys(t.student, "StudentID", proposed)
+    _, accepted = write_version(spark, accepted, "key-updates/accepted")
     write_version(spark, refused, "refused", path=store_path(spark, "reports/refused_student_ids"))
 
     heir = t.counsellor.filter("IsActive = 1").agg(F.min("CounsellorID")).first()[0]
     gone = (t.counsellor.filter((F.col("IsActive") == 0) & F.lit(heir is not None))
             .select(F.col("CounsellorID").alias("old"), F.lit(heir).cast("long").alias("new")))
-    after = carry_to_children(before, "student", "StudentID", alumni)
+    after = carry_to_children(before, "student", "StudentID", accepted)
     after["intervention_log"] = carry(after["intervention_log"], "CounsellorID", gone)
     after["audit_log"] = carry(after["audit_log"], "CounsellorID",
                                gone.withColumn("new", F.lit(None).cast("long")))
@@ -122,7 +120,7 @@ def cascade_key_updates(spark: SparkSession, root: str) -> DataFrame:
 
     out = None
     for name, column in [("student", "StudentID"), ("counsellor", "CounsellorID"), *children]:
-        changes, parent = (alumni, "student") if column == "StudentID" else (gone, "counsellor")
+        changes, parent = (accepted, "student") if column == "StudentID" else (gone, "counsellor")
         orphans = count_rows(after[name], column, after[parent], column, "left_anti")
         row = count_rows(before[name], column, changes, "old", "left_semi").select(
             F.lit(name).alias("table_name"), F.lit(column).alias("column_name"),

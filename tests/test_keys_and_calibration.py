@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.calibration import calibrate, fit_calibration
 from riskframe.operators.keys import accepted_keys, carry
+from riskframe.plans.maintenance_jobs import carry_key_updates
 from riskframe.plans.monitoring_jobs import calibrate_risk_scores, with_outcome
 from riskframe.sources.sinks import published
 from riskframe.sources.tables import read_table
@@ -31,6 +32,25 @@ def test_changed_keys_touch_nothing_else(spark):
         str((change.get(k, k), *rest)) for k, *rest in rows)
 
 
+def test_key_updates_leave_no_new_orphans(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    first, second, third = [r.StudentID for r in read_table(spark, root, "student")
+                            .orderBy("StudentID").limit(3).collect()]
+    proposed = spark.createDataFrame([(first, "N1"), (second, third)], "old string, new string")
+    found = {(r.table_name, r.column_name): r for r in
+             carry_key_updates(spark, root, proposed).collect()}
+    assert found["student", "StudentID"].rows_changed == 1
+    for (table, column), row in found.items():
+        before, parent = read_table(spark, root, table), "student"
+        if column == "CounsellorID":
+            parent = "counsellor"
+        keys = read_table(spark, root, parent).select(column)
+        orphans = before.filter(F.col(column).isNotNull()).join(keys, column, "left_anti").count()
+        assert row.orphan_rows <= orphans
+        if column == "StudentID":
+            assert row.rows_changed == before.filter(F.col(column) == first).count()
+
+
 def slow_isotonic(points):
     """Least-squares non-decreasing values by the min-max formula over all intervals."""
     def mean(a, b):
