@@ -28,11 +28,11 @@ class UnknownRoleError(ValueError):
     """A reader role outside the known set asked for roster records."""
 
 
-def ingest_snapshot(snapshot: DataFrame) -> DataFrame:
+def ingest_snapshot(snapshot: DataFrame, *more: str) -> DataFrame:
     """One nested roster record per snapshot row (repeats kept).
 
     A null year becomes 1; the three GPAs become a list, nulls kept as null
-    elements.
+    elements. Columns named in ``more`` are taken along.
     """
     require_columns(snapshot, SNAPSHOT_REQUIRED, "snapshot")
     return snapshot.select(
@@ -42,7 +42,7 @@ def ingest_snapshot(snapshot: DataFrame) -> DataFrame:
                 F.col("gpa_sem3").cast("double")).alias("gpa"),
         F.col("attendance").alias("attendance"),
         F.col("lms_logins").alias("lmsLogins"),
-        F.col("facility_access").alias("facilityAccess"))
+        F.col("facility_access").alias("facilityAccess"), *more)
 
 
 def base_roster(snapshot: DataFrame) -> DataFrame:
