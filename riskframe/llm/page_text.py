@@ -42,6 +42,9 @@ IMPLIED = {
 UNSEEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))",
                           re.IGNORECASE)
 MOST_DEPTH = 200
+WIDE_CELL = 40
+MOST_PADDING = 50
+COMMENT_END = re.compile("--!?>")
 
 
 class Node:
@@ -76,6 +79,26 @@ class TreeBuilder(HTMLParser):
                         self.handle_starttag("tr", [])
                 return
 
+    # What nothing ends hides the rest of the page, as in browsers. So each part of a broken
+    # page is looked through only once.
+
+    def parse_comment(self, i: int, report: int = True) -> int:
+        ending = COMMENT_END.search(self.rawdata, i + 2)
+        return ending.end() if ending else len(self.rawdata)
+
+    def parse_html_declaration(self, i: int) -> int:
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
+    parse_pi = parse_html_declaration
+
+    def parse_starttag(self, i: int) -> int:
+        end = super().parse_starttag(i)
+        return end if end >= 0 else len(self.rawdata)
+
+    def parse_endtag(self, i: int) -> int:
+        end = super().parse_endtag(i)
+        return end if end >= 0 else len(self.rawdata)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if self.open[-1].tag == "head" and tag not in IN_HEAD:
             self.open.pop()
@@ -137,12 +160,35 @@ def _visible(node: Node) -> bool:
                 or UNSEEN_STYLE.search(attributes.get("style") or ""))
 
 
-def _rows(table: Node) -> Iterator[list[str]]:
+def _span(cell: Node, name: str, most: int) -> int:
+    """``colspan`` or ``rowspan``, within the bounds that HTML sets."""
+    digits = re.match(r"\s*0*(\d{1,9})", cell.attributes.get(name) or "")
+    return min(max(int(digits[1]), 1), most) if digits else 1
+
+
+def _rows(table: Node) -> Iterator[list[tuple[int, int, str]]]:
+    """First column, end column and text of the cells of every row.
+
+    A cell that spans rows keeps its columns in the rows below, up to the end of its section.
+    """
+    taken: list[tuple[int, int, int]] = []  # columns that a cell above fills, and in how many rows
     for child in table.children:
         if isinstance(child, Node) and _visible(child):
             if child.tag == "tr":
-                yield [" ".join(filter(None, _lines(cell))) for cell in child.children
-                       if isinstance(cell, Node) and cell.tag in ("td", "th") and _visible(cell)]
+                column, row, above = 0, [], iter(sorted(taken))
+                taken = [(start, end, rows - 1) for start, end, rows in taken if rows > 1]
+                barrier = next(above, None)
+                for cell in child.children:
+                    if isinstance(cell, Node) and cell.tag in ("td", "th") and _visible(cell):
+                        while barrier and barrier[0] <= column:
+                            column = max(column, barrier[1])
+                            barrier = next(above, None)
+                        end = column + _span(cell, "colspan", 1000)
+                        if (rows := _span(cell, "rowspan", 65534)) > 1:
+                            taken.append((column, end, rows - 1))
+                        row.append((column, end, " ".join(filter(None, _lines(cell)))))
+                        column = end
+                yield row
             elif child.tag in SECTIONS:
                 yield from _rows(child)
 
@@ -158,13 +204,46 @@ def _outside_cells(part: Node) -> Iterator[Node | str]:
             yield child
 
 
+def _places(rows: list[list[tuple[int, int, str]]]) -> dict[int, int]:
+    """Where on the line each column starts, so that cells end before the next column.
+
+    Cells wider than ``WIDE_CELL`` don't push columns away; what follows them takes a new line.
+    """
+    ends: dict[int, dict[int, int]] = {}
+    for start, end, text in (cell for row in rows for cell in row):
+        if len(text) <= WIDE_CELL:
+            widths = ends.setdefault(start, {})
+            widths[end] = max(widths.get(end, 0), len(text) + 2 if text else 0)
+    places, least, at = {}, {}, 0
+    for column in sorted({edge for row in rows for start, end, _ in row for edge in (start, end)}):
+        places[column] = at = max(at, least.get(column, 0))
+        for end, width in ends.get(column, {}).items():
+            least[end] = max(least.get(end, 0), at + width)
+    return places
+
+
 def _table(node: Node) -> list[str]:
-    rows = [row for row in _rows(node) if any(row)]
-    widths = [max(len(row[i]) for row in rows if i < len(row))
-              for i in range(max(map(len, rows), default=0))]
-    # A very wide cell would pad every other row to its width.
-    return ["  ".join(cell.ljust(min(width, 40)) for cell, width in zip(row, widths)).rstrip()
-            for row in rows]
+    """The rows of a table with cells under their column, a wide one ending its line.
+
+    A table that would be nearly all padding has its cells two spaces apart instead.
+    """
+    rows = [row for row in _rows(node) if any(text for _, _, text in row)]
+    places = _places(rows)
+    filled = [[(places[start], text) for start, _, text in row if text] for row in rows]
+    if sum(place for row in filled for place, _ in row) > MOST_PADDING * (
+            1000 + sum(len(text) for row in filled for _, text in row)):
+        return ["  ".join(text for _, text in row) for row in filled]
+    lines = []
+    for row in filled:
+        line, width = [], 0
+        for place, text in row:
+            if line and width + 2 > place:
+                lines.append("".join(line))
+                line, width = [], 0
+            line += [" " * (place - width), text]
+            width = place + len(text)
+        lines.append("".join(line))
+    return lines
 
 
 def _walk(node: Node, out: Lines) -> None:

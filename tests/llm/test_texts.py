@@ -1,5 +1,6 @@
 """Licence lookup, chat rendering and page text on small cases."""
 
+import time
 from pathlib import Path
 
 from riskframe.llm.chat import maximal_conversations
@@ -116,3 +117,28 @@ def test_formulas_and_form_fields_are_visible():
     page = ("<p>x <math><semantics><mi>y</mi><annotation>no</annotation></semantics></math> "
             "<textarea>t</textarea><select><option>o<option>q</select>")
     assert visible_text(page) == "x y t\n\no\nq"
+
+
+def test_cells_stand_under_their_columns():
+    assert visible_text("<table><tr><th colspan=2>Name<th>Age<tr><td>Al<td>Bo<td>3"
+                        "<tr><td rowspan=2>x<td>y<td>1<tr><td>z<td>2</table>") == "\n".join([
+                            "Name    Age", "Al  Bo  3", "x   y   1", "    z   2"])
+    wide = "wide " * 12
+    assert visible_text(f"<table><tr><td>{wide}<td>q<tr><td>ab<td>r</table>") == f"{wide.strip()}\n    q\nab  r"
+    far = "<table><tr>" + "<td>" * 999 + "<td>x" + "<tr><td colspan=1000>y<td>z" * 3 + "</table>"
+    assert visible_text(far).split() == ["x", *"yz" * 3]
+
+
+def test_comments_and_tags_that_nothing_ends():
+    assert visible_text("a<!-- b <p>c") == "a" and visible_text("a<!-->b<!-- x --!>c") == "abc"
+    assert visible_text("a<![what is this]>b<?php x ?>c<!doctype html>") == "abc"
+    assert visible_text("a<b class='x>c") == "a" and visible_text("1 < 2 <3") == "1 < 2 <3"
+
+
+def test_long_broken_pages_take_seconds():
+    """A megabyte of each kind of broken markup; made up for the test."""
+    for piece in ("<!--", "<!", "<?", "<![CDATA[", "</a ", "<a ", '<a b="', "<", "&", "<p>", "<td rowspan=9>",
+                  "<table><tr><td colspan=1000>x"):
+        start = time.process_time()
+        visible_text("<table>" * piece.startswith("<td") + piece * (1_000_000 // len(piece)) + ">")
+        assert time.process_time() - start < 30, piece
