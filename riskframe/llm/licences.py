@@ -42,15 +42,19 @@ GOES_ON = (r"(?:permission\s+(?:is|to)\b|redistribution\s+and\s+use|everyone\s+i
 YEAR = r"(?:\d{4}|<year>|\[yyyy\]|\{yyyy\}|yyyy\b|year\b|19[xy]{2}\b)"
 # A mark with its years and the holder behind it. No line break tells where the holder ends, as
 # texts may be wrapped anywhere; a whole sentence is not a holder.
+# Names are as many as there are holders; up to 200 characters of other text may follow them.
 SENTENCE = rf"\.\s+(?!{GOES_ON})(?-i:[A-Z][a-z]+\s+[a-z]+\s+[a-z]+)"
+NAME = (rf"(?!{GOES_ON}|\S*{SENTENCE})(?:(?-i:[^\sa-z])\S*|and|of|the|for|de|van|von|et|al\.?|others"
+        rf"|authors|contributors)\s+")
 COPYRIGHT_NOTICE = re.compile(
     rf"(?:copyright\s*(?:(?:\(c\)|©)\s*)+|copyright\s+(?={YEAR})|(?:\(c\)|©)\s*(?={YEAR})"
     rf"|copyright\s+(?=[^;:]{{1,60}}\b(?:\d{{4}}|permission\s+(?:is|to)|redistribution\s+and)\b))"
     rf"(?:{YEAR}[\s,–-]*)*"
-    rf"(?:(?:(?!{GOES_ON}|{SENTENCE}).){{0,200}}(?={GOES_ON}))?"
+    rf"(?:(?:{NAME})*+(?:(?!{GOES_ON}|{SENTENCE}).){{0,200}}(?={GOES_ON}))?"
     r"|all\s+rights\s+reserved\b", re.IGNORECASE | re.DOTALL)
 # The organisation whose name may not be used to promote products.
-ENDORSER = re.compile(r"\bneither the names? of .{1,150}? nor the names of (?:its|any|their|other)\b")
+ENDORSER = re.compile(r"\bneither the names? of (?:(?! nor the names of | neither ).)+"
+                      r" nor the names of (?:its|any|their|other)\b")
 # BSD clauses are published with numbers, letters or bullets.
 CLAUSE_MARK = re.compile(r"\b[1-4a-d] (?=redistributions (?:of|in) |neither the name )")
 # Headings under which licences are published that have none of their own.
@@ -63,6 +67,8 @@ TITLES = {
                      'BSD 3-Clause "New" or "Revised" License', "BSD License", "The BSD License"],
 }
 WORD = re.compile(r"[^\W_]+")
+# What follows these words tells how to apply a licence; many projects leave it out.
+LAST_WORDS = "END OF TERMS AND CONDITIONS"
 
 
 def canonical(text: str | None) -> str:
@@ -90,7 +96,7 @@ def known_licences(spark: SparkSession) -> DataFrame:
     """``licence`` and ``text`` of the licences that come with the package.
 
     A licence has a row for each of its wordings (files named ``licence_wording.txt``), and
-    for each of these under each usual title.
+    for each of these under each usual title. One with an appendix is also known without it.
     """
     folder = resources.files("riskframe.llm") / "licence_texts"
     rows = []
@@ -98,6 +104,9 @@ def known_licences(spark: SparkSession) -> DataFrame:
         licence, text = file.name.removesuffix(".txt").split("_")[0], file.read_text(encoding="utf-8")
         rows += [(licence, f"{title}\n\n{text}") for title in TITLES.get(licence, [])]
         rows.append((licence, text))
+        terms, last, _ = text.partition(LAST_WORDS)
+        if last:
+            rows += [(licence, terms), (licence, terms + last)]
     return spark.createDataFrame(rows, "licence string, text string")
 
 

@@ -35,11 +35,15 @@ def word_counts(text: bytes) -> np.ndarray:
     """Occurrences of each hash bucket of the text's words, lower-cased.
 
     A word's hash is the polynomial of its bytes, taken over the whole text in one go;
-    texts are read in parts of ``BYTES_AT_ONCE``, at whose borders a word may fall in two.
+    texts are read in parts of ``BYTES_AT_ONCE`` that end at white space. Only a longer word
+    falls in several.
     """
-    counts = np.zeros(WORD_BUCKETS)
-    for at in range(0, len(text), BYTES_AT_ONCE):
+    counts, at = np.zeros(WORD_BUCKETS), 0
+    while at < len(text):
         part = np.frombuffer(text[at:at + BYTES_AT_ONCE].lower(), dtype=np.uint8)
+        if at + len(part) < len(text) and (gaps := np.flatnonzero(SPACE[part])).size:
+            part = part[:gaps[-1] + 1]
+        at += len(part)
         inside = np.concatenate(([False], ~SPACE[part], [False]))
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         starts, ends = edges[::2], edges[1::2]

@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.llm.quality import (FactorisationMachine, WORD_BUCKETS, features, quality_score, train,
-                                   word_counts)
+from riskframe.llm.quality import (BYTES_AT_ONCE, FactorisationMachine, WORD_BUCKETS, features,
+                                   quality_score, train, word_counts)
 
 SCHEMA = "doc_id long, text string, n_chars long, score string"
 
@@ -65,3 +65,10 @@ def test_without_labels_or_rows(spark, labelled):
     values = docs.limit(5).select(quality_score(machine, spark).alias("v")).collect()
     assert all(row.v == pytest.approx(0.5, abs=0.05) for row in values)
     assert docs.limit(0).select(quality_score(machine, spark)).count() == 0
+
+
+def test_words_at_the_border_of_a_part_stay_whole():
+    words = b"alpha beta gamma delta "
+    copies = BYTES_AT_ONCE // len(words) + 5
+    counts = word_counts(words * copies)
+    assert sorted(counts[counts > 0]) == [copies] * 4

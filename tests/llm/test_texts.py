@@ -1,6 +1,7 @@
 """Licence lookup, chat rendering and page text on small cases."""
 
 import time
+from importlib import resources
 from pathlib import Path
 
 from riskframe.llm.chat import maximal_conversations
@@ -42,6 +43,29 @@ def test_licence_files_as_projects_publish_them(spark):
     assert {row.licence for row in known.collect()} >= {"Unlicense", "GPL-1.0", "LGPL-2.0", "MPL-1.1"}
 
 
+def test_licences_without_appendix_and_with_many_holders(spark):
+    """The holders are made up for this test."""
+    known = known_licences(spark)
+    texts = {row.licence: row.text for row in known.collect() if len(row.text) > 500}
+    apache = (resources.files("riskframe.llm") / "licence_texts" / "Apache-2.0.txt").read_text()
+    holders = ", ".join(f"Holder{n} of the Very Long Institute Name" for n in range(12))
+    mit = texts["MIT"][texts["MIT"].index("Permission"):]
+    rows = ["%s\n" % apache[:apache.index("APPENDIX")], apache[:apache.index("END OF TERMS")],
+            f"Copyright (c) 2020 {holders}\n\n{mit}",
+            f"Copyright (c) 2020 Jo Doe, {'but you may not sell any of this to anybody, ' * 9}\n\n{mit}"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id int, text string")
+    found = {row.id: row.licence for row in find_licences(docs, known).collect()}
+    assert found == {0: "Apache-2.0", 1: "Apache-2.0", 2: "MIT", 3: None}
+
+
+def test_long_texts_are_read_in_seconds():
+    """A megabyte each of notices that nothing ends; made up for the test."""
+    for piece in ("Copyright 2020 Jo Doe, ", "copyright ", "(c) 2020 ", "Jo ", "neither the name of ", "A"):
+        start = time.process_time()
+        canonical("Copyright 2019 " + piece * (1_000_000 // len(piece)))
+        assert time.process_time() - start < 30, piece
+
+
 def test_licences_rewrapped(spark):
     for licence, text in known_licences(spark).collect():
         paragraphs = [" ".join(part.split()) for part in text.split("\n\n")]
