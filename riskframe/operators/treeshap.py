@@ -1,4 +1,4 @@
-"""Exact path-dependent tree SHAP for MLlib tree ensembles.
+"""Exact path-dependent tree SHAP for boosted trees.
 
 The values are Shapley values in which a node's training cover stands in for
 absent features (Lundberg, Erion and Lee 2018). The contribution a leaf makes
@@ -7,9 +7,6 @@ split on that feature towards the leaf), so for every leaf the contributions
 of all 2^p follow-patterns of its p distinct path features are computed once
 on the driver (p <= tree depth). Scoring a batch of rows is then vectorised:
 evaluate the path conditions, form each row's pattern, and gather.
-
-Trees are read from the saved model's node table (the ``data`` Parquet that
-MLlib writes), so the explainer works for any saved tree ensemble.
 """
 
 from __future__ import annotations
@@ -18,7 +15,8 @@ import itertools
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+
+from riskframe.operators.boosting import Trees
 
 
 @dataclass
@@ -36,36 +34,12 @@ class Tree:
         return 0
 
 
-def trees_from_node_rows(rows: pd.DataFrame) -> dict[int, Tree]:
-    """Build trees from MLlib's saved node table (treeID, nodeData columns)."""
-    out = {}
-    for tree_id, grp in rows.groupby("treeID"):
-        nodes = {int(r["id"]): r for r in grp["nodeData"]}
-        ids = sorted(nodes)
-        index = {nid: i for i, nid in enumerate(ids)}
-        n = len(ids)
-        left = np.full(n, -1)
-        right = np.full(n, -1)
-        feature = np.full(n, -1)
-        threshold = np.zeros(n)
-        value = np.zeros(n)
-        cover = np.zeros(n)
-        for nid in ids:
-            r = nodes[nid]
-            i = index[nid]
-            value[i] = r["prediction"]
-            stats = r["impurityStats"]
-            cover[i] = float(stats[0]) if stats is not None and len(stats) else float(r["rawCount"])
-            if r["leftChild"] is not None and r["leftChild"] >= 0:
-                left[i] = index[int(r["leftChild"])]
-                right[i] = index[int(r["rightChild"])]
-                feature[i] = int(r["split"]["featureIndex"])
-                threshold[i] = float(r["split"]["leftCategoriesOrThreshold"][0])
-        root = index[min(ids)]
-        if root != 0:
-            raise ValueError("expected the root to have the smallest node id")
-        out[int(tree_id)] = Tree(left, right, feature, threshold, value, cover)
-    return out
+def single_trees(trees: Trees) -> list[Tree]:
+    """Boosted trees one by one, with the children of each node spelled out."""
+    inner = trees.feature >= 0
+    left = np.where(inner, 2 * np.arange(inner.shape[1]) + 1, -1)
+    parts = (left, np.where(inner, left + 1, -1), trees.feature, trees.cut, trees.value, trees.cover)
+    return [Tree(*tree) for tree in zip(*parts)]
 
 
 def contribution_table(unknown: np.ndarray, value: float) -> np.ndarray:

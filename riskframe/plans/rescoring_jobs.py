@@ -75,8 +75,8 @@ def rescore_with_saved_model(spark: SparkSession, root: str,
 
     Nothing is fitted: fails when no model has been saved for this snapshot.
     """
-    model, path = mj.saved_model(spark, root)
-    explainer = mj.high_class_explainer(spark, model, path)
+    model, _ = mj.saved_model(spark, root)
+    explainer = mj.high_class_explainer(model)
     rescored = rescore(current_roster(spark, root), read_snapshot(spark, root), model, explainer,
                        run_date)
     _, written = write_version(spark, rescored, "roster")

@@ -44,8 +44,8 @@ def test_every_record_is_explained(rescored):
 
 
 def test_only_replaced_fields_change_and_patches_of_them_do_not_matter(spark, root, rescored):
-    model, path = model_jobs.saved_model(spark, root)
-    explainer = model_jobs.high_class_explainer(spark, model, path)
+    model, _ = model_jobs.saved_model(spark, root)
+    explainer = model_jobs.high_class_explainer(model)
     roster = current_roster(spark, root)
     changed = roster.withColumns({"risk": F.lit(0.123).cast("double"), "tier": F.lit("high"),
                                   "explanation": F.lit(None).cast("string")})
