@@ -108,24 +108,34 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 def nearest(vectors: DataFrame, queries: Column, neighbours: int = 5, id_col: str = "vec_id",
             vector_col: str = "embedding", trees: int = 8, leaf_size: int = 128,
-            sample_rows: int = 20000, candidates: int = 16000) -> DataFrame:
+            sample_rows: int = 20000, candidates: int = 16000,
+            group_rows: int = 50000) -> DataFrame:
     """The ``neighbours`` rows of largest cosine for every row that ``queries`` selects.
 
     Returns ``query_id``, ``rank`` (from 1), ``id`` and ``score``, in double precision on the
     vectors as given; ties go to the smaller id. A query is not its own neighbour. Vectors that
     are null, zero or hold a null or non-finite number take no part; all others must have one
-    length. A row without id takes no part. Of rows that repeat an id and vector, one counts.
+    length, or the call fails. An empty table gives an empty result. A row without id takes no part. Of rows that repeat an id and vector, one counts.
 
     The trees are grown from ``sample_rows`` vectors drawn by hash, which bounds them; every
     vector is then filed in them. A query opens leaves until they hold ``candidates`` sampled
     vectors; where vectors don't cluster, good answers take about half of the sample. Equal
     vectors are compared once: of each, the ``neighbours`` + 1 smallest ids are enough for any
     answer.
+
+    Leaves grow with the table, and so do the queries that open one. Both are dealt to groups of
+    about ``group_rows`` rows, and each group of a leaf's vectors meets each group of its queries
+    in a task of its own, so a task's memory doesn't depend on the size of the table.
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"),
                           F.coalesce(queries, F.lit(False)).alias("asks"))
     rows = saved(rows.filter(F.col("id").isNotNull() & _usable(F.col("vector"))), "vectors")
     wanted = neighbours + 1
+    length = F.size("vector")
+    usable, asking_rows, shortest, longest = rows.agg(
+        F.count("*"), F.count_if("asks"), F.min(length), F.max(length)).first()
+    if shortest != longest:
+        raise ValueError(f"vectors have {shortest} to {longest} numbers, but must have one length")
 
     copies = Window.partitionBy("vector").orderBy("id")
     named = saved(rows.select("id", "vector").distinct()
@@ -167,7 +177,7 @@ def nearest(vectors: DataFrame, queries: Column, neighbours: int = 5, id_col: st
     id_type, vector_type = (rows.schema[c].dataType.simpleString() for c in ("id", "vector"))
 
     def compare(asking: pa.Table, filed: pa.Table) -> pa.Table:
-        """The best rows of one leaf for each query that opened it."""
+        """The best of some rows of a leaf for each of some queries that opened it."""
         out: list[tuple] = []
         if asking.num_rows and filed.num_rows:
             ids = filed.column("id").to_numpy()
@@ -189,9 +199,23 @@ def nearest(vectors: DataFrame, queries: Column, neighbours: int = 5, id_col: st
         return pa.table([pa.array(columns[0], kind), pa.array(columns[1], kind),
                          pa.array(columns[2], pa.float64())], names=["query", "same", "score"])
 
-    filed = distinct.mapInArrow(file, f"leaf long, id {id_type}, vector {vector_type}")
-    asking = asked.mapInArrow(open_leaves, f"leaf long, query {id_type}, vector {vector_type}")
-    found = (asking.groupBy("leaf").cogroup(filed.groupBy("leaf"))
+    # A leaf holds about the same share of the table as of the sample; any query may open it.
+    largest = int(forest.value.leaf_sizes.max())
+    part_count = 1 + usable * largest // (sample.num_rows * group_rows)
+    crowd_count = 1 + asking_rows // group_rows
+
+    def dealt(column: str, count: int) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(count)).cast("int")
+
+    def each(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    filed = (distinct.mapInArrow(file, f"leaf long, id {id_type}, vector {vector_type}")
+             .select("*", dealt("id", part_count).alias("part"), each(crowd_count).alias("crowd")))
+    asking = (asked.mapInArrow(open_leaves, f"leaf long, query {id_type}, vector {vector_type}")
+              .select("*", each(part_count).alias("part"), dealt("query", crowd_count).alias("crowd")))
+    group = ["leaf", "part", "crowd"]
+    found = (asking.groupBy(group).cogroup(filed.groupBy(group))
              .applyInArrow(compare, f"query {id_type}, same {id_type}, score double")
              .groupBy("query", "same").agg(F.max("score").alias("score")))
 

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from riskframe.llm.neighbours import nearest
@@ -52,3 +53,18 @@ def test_fewer_rows_than_neighbours(spark):
     assert [(r["rank"], r.id) for r in sorted(found, key=lambda r: r["rank"])] == [(1, 2), (2, 1)]
     assert nearest(frame.limit(0), F.col("vec_id") == 0).count() == 0
     assert nearest(frame.filter("vec_id = 0"), F.col("vec_id") == 0).count() == 0
+
+
+def test_leaves_dealt_to_small_groups_give_the_same_answers(spark):
+    random = np.random.default_rng(6)
+    rows = [(i, row.tolist(), "x") for i, row in enumerate(random.normal(size=(600, 8)))]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    whole, dealt = (sorted(nearest(frame, F.col("vec_id") % 20 == 0, leaf_size=32, candidates=300,
+                                   group_rows=size).collect()) for size in (50000, 5))
+    assert len(whole) == 30 * 5 and whole == dealt
+
+
+def test_vectors_of_different_lengths_fail(spark):
+    frame = spark.createDataFrame([(0, [1.0, 2.0], "x"), (1, [1.0], "x")], SCHEMA)
+    with pytest.raises(ValueError, match="1 to 2 numbers"):
+        nearest(frame, F.col("vec_id") == 0)
