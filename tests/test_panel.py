@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from riskframe.operators import panel
+from riskframe.plans.common import Tables
 
 CAMPUS = ("BehaviourID long, StudentID string, RecordDate date, AttendanceRate double, "
           "LibraryVisits int, DiningSwipes int, LateNightWiFiSessions int, RecreationFacilityUse int")
@@ -28,3 +29,9 @@ def test_a_day_counts_once_with_its_first_row(campus):
 def test_facts_are_shuffled_once(campus):
     plan = panel.campus_by_semester(campus)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_panel_is_kept_again_after_the_cache_was_cleared(spark, data_root):
+    for _ in range(2):
+        assert Tables(spark, f"{data_root}/sf0.001").panel.storageLevel.useMemory
+        spark.catalog.clearCache()
