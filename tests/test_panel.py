@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from riskframe.operators import panel
+from riskframe.operators import facts, panel
 from riskframe.plans.common import Tables
 
 CAMPUS = ("BehaviourID long, StudentID string, RecordDate date, AttendanceRate double, "
@@ -31,6 +31,12 @@ def test_facts_are_shuffled_once(campus):
     assert plan.count("Exchange") == 1
 
 
+def test_large_facts_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(facts, "ROWS_PER_TASK", 10)
+    rows = spark.range(200).selectExpr("CAST(id % 50 AS STRING) AS StudentID", "id")
+    assert facts._dealt_by_student(rows).rdd.getNumPartitions() == 20
+
+
 def test_panel_is_kept_again_after_the_cache_was_cleared(spark, data_root):
     for _ in range(2):
         assert Tables(spark, f"{data_root}/sf0.001").panel.storageLevel.useMemory
