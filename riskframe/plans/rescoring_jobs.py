@@ -53,15 +53,14 @@ def rescore(roster: DataFrame, snapshot: DataFrame, model: BoostedRiskModel,
     """
     matrix = record_features(roster, snapshot, model.features)
     _, matrix = write_version(roster.sparkSession, matrix, "record-features")
-    scored = risk_score_and_tier(model.probabilities(matrix)).select(
-        "student_id", "risk", "tier", F.map_from_arrays(
-            F.array(*[F.lit(name) for name in model.features]), "features").alias("values"))
-    top = mj.top_features(mj.explain(matrix, explainer, model.features), model.features)
+    explained = mj.with_contributions(matrix, explainer)
+    scored = mj.top_features(risk_score_and_tier(model.probabilities(explained)), model.features)
+    values = F.map_from_arrays(F.array(*[F.lit(name) for name in model.features]), "features")
     shap = F.transform("top_features", lambda c: F.struct(
         c["feature"].alias("feature"), c["value"].alias("value"), c["dir"].alias("dir"),
         F.element_at("values", c["feature"]).alias("feature_value")))
-    scores = scored.join(top, "student_id").select(F.col("student_id").alias("id"), "risk", "tier",
-                                                   shap.alias("shap"))
+    scores = scored.withColumn("values", values).select(F.col("student_id").alias("id"), "risk", "tier",
+                                                        shap.alias("shap"))
     records = roster.drop(*RESCORED).join(scores, "id")
     texts = ro.explanation_text(records).select("id", "explanation")
     actions = ro.recommend_interventions(records).select("id", F.col("actions").alias("intervention"))
