@@ -61,7 +61,9 @@ def rescore(roster: DataFrame, snapshot: DataFrame, model: BoostedRiskModel,
         F.element_at("values", c["feature"]).alias("feature_value")))
     scores = scored.withColumn("values", values).select(F.col("student_id").alias("id"), "risk", "tier",
                                                         shap.alias("shap"))
-    records = roster.drop(*RESCORED).join(scores, "id")
+    # Texts and actions start from the records too, which are scored only once.
+    _, records = write_version(roster.sparkSession, roster.drop(*RESCORED).join(scores, "id"),
+                               "rescored")
     texts = ro.explanation_text(records).select("id", "explanation")
     actions = ro.recommend_interventions(records).select("id", F.col("actions").alias("intervention"))
     return (records.join(texts, "id").join(actions, "id")
