@@ -37,6 +37,17 @@ def test_large_facts_are_dealt_to_more_tasks(spark, monkeypatch):
     assert facts._dealt_by_student(rows).rdd.getNumPartitions() == 20
 
 
+def test_the_days_of_a_shared_account_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(facts, "ROWS_PER_TASK", 10)
+    days = spark.range(2000).selectExpr(
+        "id AS BehaviourID", "IF(id % 500 = 0, 'own', 'shared') AS StudentID",
+        "date_add(DATE '2020-01-01', CAST(id AS INT)) AS RecordDate",
+        "50.0D AS AttendanceRate", "1 AS LibraryVisits", "1 AS DiningSwipes",
+        "1 AS LateNightWiFiSessions", "1 AS RecreationFacilityUse")
+    sizes = [len(part) for part in panel.campus_daily(days).rdd.glom().collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 1000
+
+
 def test_panel_is_kept_again_after_the_cache_was_cleared(spark, data_root):
     for _ in range(2):
         assert Tables(spark, f"{data_root}/sf0.001").panel.storageLevel.useMemory
