@@ -56,6 +56,16 @@ def test_only_replaced_fields_change_and_patches_of_them_do_not_matter(spark, ro
     assert sorted(map(str, new.select(*kept).collect())) == sorted(map(str, roster.select(*kept).collect()))
 
 
+def test_rows_are_explained_by_several_tasks(spark, root, rescored):
+    model, _ = model_jobs.saved_model(spark, root)
+    rows = spark.range(9000).coalesce(1).select(
+        F.col("id").cast("string").alias("student_id"),
+        F.array_repeat(F.col("id").cast("double"), len(model.features)).alias("features"))
+    explained = model_jobs.with_contributions(rows, model_jobs.high_class_explainer(model))
+    sizes = [row["count"] for row in explained.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 9000 and len(sizes) == min(3, spark.sparkContext.defaultParallelism)
+
+
 def test_missing_models_and_features_are_named(spark, root, data_root):
     with pytest.raises(LookupError, match="no model"):
         rescoring_jobs.rescore_with_saved_model(spark, f"{data_root}/odd")
